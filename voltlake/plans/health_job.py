@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators.health import battery_health, health_score
+from voltlake.schemas import HEALTH_SCHEMA
 from voltlake.session import configure_session
 from voltlake.sources.lake import read_lake_files
 from voltlake.sources.tables import replace_table
@@ -23,18 +23,17 @@ class HealthJobReport:
 def battery_health_job(spark: SparkSession, lake_prefix: str, output_table: str) -> HealthJobReport:
     """Scan every Parquet file under the prefix, score each vehicle, replace the table.
 
-    Scan, aggregate, score and write run as one action; the rows read and
-    written are counted by ``observe`` on the way, without a second scan.
+    Scan, aggregate, score and write run as one action.  The rows read are
+    counted from the Parquet footers (no column is decoded) and the rows
+    written from the new table, one row per vehicle.
     """
     configure_session(spark)
-    read_obs, write_obs = Observation("rows_read"), Observation("rows_written")
-    readings = read_lake_files(spark, lake_prefix).observe(read_obs, F.count(F.lit(1)).alias("n"))
-    scored = health_score(battery_health(readings)).observe(write_obs, F.count(F.lit(1)).alias("n"))
-    replace_table(scored, output_table)
-    return HealthJobReport(read_obs.get["n"], write_obs.get["n"], output_table)
+    readings = read_lake_files(spark, lake_prefix)
+    replace_table(health_score(battery_health(readings)), output_table)
+    rows_read = readings.count()
+    rows_written = read_health_table(spark, output_table).count()
+    return HealthJobReport(rows_read, rows_written, output_table)
 
 
 def read_health_table(spark: SparkSession, path: str) -> DataFrame:
-    from voltlake.schemas import HEALTH_SCHEMA
-
     return spark.read.schema(HEALTH_SCHEMA).parquet(path)

@@ -46,7 +46,7 @@ def _variant_fields(text: Column) -> tuple[Column, Column]:
     """(object struct or NULL, True when text is exactly one JSON object)."""
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _VARIANT_STRUCT, JSON_OPTIONS)
     single = (F.size(parsed) == 1) & text.rlike(OBJECT_SHAPE)
-    return F.element_at(parsed, 1), F.coalesce(single, F.lit(False))
+    return F.get(parsed, 0), F.coalesce(single, F.lit(False))
 
 
 def _kind(field: Column) -> Column:
