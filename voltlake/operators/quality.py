@@ -103,22 +103,27 @@ def ingestion_gaps(
     )
     w = Window.partitionBy("vehicle_id").orderBy("b")
     gap_hours = gap_s * 1_000_000 / MICROS_PER_HOUR
-    closed = (
-        buckets.select("vehicle_id", F.lag("last_ts").over(w).alias("gap_start"), F.col("first_ts").alias("gap_end"))
-        .where(F.col("gap_start").isNotNull())
-        .withColumn("gap_hours", hours_between("gap_end", "gap_start"))
-        .where(F.col("gap_hours") > F.lit(gap_hours))
-        .withColumn("is_open", F.lit(False))
+    edges = buckets.select(
+        "vehicle_id",
+        "first_ts",
+        "last_ts",
+        F.lag("last_ts").over(w).alias("prev_last"),
+        F.lead("b").over(w).isNull().alias("is_last"),
     )
-    last = buckets.groupBy("vehicle_id").agg(F.max("last_ts").alias("gap_start"))
-    still_open = (
-        last.select("vehicle_id", "gap_start", cutoff.alias("gap_end"))
-        .withColumn("gap_hours", hours_between("gap_end", "gap_start"))
-        .where(F.col("gap_hours") > F.lit(gap_hours))
-        .withColumn("is_open", F.lit(True))
+    # Each bucket yields at most two gaps: the silence before it, and for the
+    # vehicle's last bucket the silence still open at as_of.
+    closed = F.when(
+        F.col("prev_last").isNotNull() & (hours_between("first_ts", "prev_last") > F.lit(gap_hours)),
+        F.struct(F.col("prev_last").alias("gap_start"), F.col("first_ts").alias("gap_end"), F.lit(False).alias("is_open")),
+    )
+    still_open = F.when(
+        F.col("is_last") & (hours_between(cutoff, "last_ts") > F.lit(gap_hours)),
+        F.struct(F.col("last_ts").alias("gap_start"), cutoff.alias("gap_end"), F.lit(True).alias("is_open")),
+    )
+    gaps = edges.select("vehicle_id", F.inline(F.array_compact(F.array(closed, still_open))))
+    return gaps.select(
+        "vehicle_id", "gap_start", "gap_end", hours_between("gap_end", "gap_start").alias("gap_hours"), "is_open"
     )
-    cols = ["vehicle_id", "gap_start", "gap_end", "gap_hours", "is_open"]
-    return closed.select(*cols).unionByName(still_open.select(*cols))
 
 
 def ingestion_freshness(

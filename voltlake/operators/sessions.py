@@ -8,8 +8,8 @@ A plain ``lag`` over ``partitionBy(vehicle_id)`` would put each vehicle's
 whole history into one task, and one gateway can hold a tenth of the fleet's
 rows.  Instead the series is cut into time chunks: the ``lag`` runs inside
 each (vehicle, chunk), and only the first row of a chunk looks back to the
-last row of the vehicle's previous non-empty chunk, found in a chunk-level
-frame with one row per chunk.  No task holds more than one chunk of one
+last row of the vehicle's previous non-empty chunk, through a ``lag`` over a
+chunk-level frame with one row per chunk.  No task holds more than one chunk of one
 vehicle, and the answer equals the unsplit window exactly.
 """
 
@@ -38,32 +38,26 @@ def charging_session_starts(fact: DataFrame, chunk: str = DEFAULT_CHUNK) -> Data
         F.floor(F.unix_micros("timestamp") / F.lit(chunk_us)).alias("chunk"),
         _flag_rank(F.col("charging_status")).alias("flag_rank"),
     )
-    in_chunk = Window.partitionBy("vehicle_id", "chunk").orderBy(
-        F.col("timestamp").asc_nulls_first(),
-        F.col("flag_rank").asc(),
-        F.col("battery_soc").asc_nulls_first(),
-    )
-    ordered = rows.withColumn("prev", F.lag("charging_status").over(in_chunk)).withColumn(
-        "pos", F.row_number().over(in_chunk)
+    order = [F.col("timestamp").asc_nulls_first(), F.col("flag_rank").asc(), F.col("battery_soc").asc_nulls_first()]
+    in_chunk = Window.partitionBy("vehicle_id", "chunk").orderBy(*order)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One shuffle and one sorted pass: predecessor within the chunk, position,
+    # and the flag of the chunk's last reading.
+    ordered = rows.select(
+        "*",
+        F.lag("charging_status").over(in_chunk).alias("prev"),
+        F.row_number().over(in_chunk).alias("pos"),
+        F.last("flag_rank").over(whole_chunk).alias("last_rank"),
     )
     inner_starts = ordered.where(
         F.col("charging_status") & (F.col("pos") > 1) & ~F.coalesce(F.col("prev"), F.lit(False))
     )
-    # Last row of each chunk: the largest ordering key; its flag rank decides.
-    chunk_last = ordered.groupBy("vehicle_id", "chunk").agg(
-        F.max(F.struct("timestamp", "flag_rank", "battery_soc")).getField("flag_rank").alias("last_rank")
-    )
+    # One row per chunk; its first reading looks back to the previous chunk's last.
     by_chunk = Window.partitionBy("vehicle_id").orderBy(F.col("chunk").asc_nulls_first())
-    prev_chunk = chunk_last.select(
-        F.col("vehicle_id").alias("p_vehicle_id"),
-        F.col("chunk").alias("p_chunk"),
-        F.lag("last_rank").over(by_chunk).alias("prev_rank"),
+    first_starts = (
+        ordered.where(F.col("pos") == 1)
+        .withColumn("prev_rank", F.lag("last_rank").over(by_chunk))
+        .where(F.col("charging_status") & (F.coalesce(F.col("prev_rank"), F.lit(0)) < 2))
     )
-    firsts = ordered.where(F.col("charging_status") & (F.col("pos") == 1))
-    first_starts = firsts.join(
-        prev_chunk,
-        F.col("vehicle_id").eqNullSafe(F.col("p_vehicle_id")) & F.col("chunk").eqNullSafe(F.col("p_chunk")),
-        "inner",
-    ).where(F.coalesce(F.col("prev_rank"), F.lit(0)) < 2)
     cols = ["vehicle_id", "timestamp", "battery_soc"]
     return inner_starts.select(*cols).unionByName(first_starts.select(*cols))
