@@ -147,3 +147,42 @@ def test_encode_limit_takes_first_by_vehicle_and_time(spark):
     assert len(out) == 50
     keys = [(r.vehicle_id, r.timestamp) for r in out]
     assert keys == sorted(keys)
+
+
+def _python_loose(body: bytes):
+    """The landing rule in Python: any JSON object; bad or missing fields become None."""
+    try:
+        record = json.loads(body.decode("utf-8"))
+    except (ValueError, UnicodeDecodeError):
+        return None
+    if not isinstance(record, dict):
+        return None
+    out = []
+    for col in READING_COLUMNS:
+        v = record.get(col)
+        if col == "vehicle_id":
+            v = v if isinstance(v, str) else None
+        elif col == "timestamp":
+            try:
+                instant = dt.datetime.fromisoformat(v) if isinstance(v, str) else None
+            except ValueError:
+                instant = None
+            ok = instant is not None and instant.tzinfo is not None and "T" in v and len(v.split("T")[1]) >= 8
+            v = instant.astimezone(dt.timezone.utc).replace(tzinfo=None) if ok else None
+        elif col == "charging_status":
+            v = v if isinstance(v, bool) else None
+        else:
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool) and not (isinstance(v, float) and math.isnan(v))
+            v = float(v) if ok else None
+        out.append(norm(v))
+    return tuple(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loose_decoder_matches_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "stream_messages.parquet")
+    messages = spark.read.parquet(path).withColumnRenamed("body", "value")
+    got = sorted((tuple(norm(x) for x in r) for r in decode_messages_loose(messages).collect()), key=str)
+    bodies = [bytes(r.value) for r in messages.select("value").collect()]
+    want = sorted((k for k in map(_python_loose, bodies) if k is not None), key=str)
+    assert got == want
