@@ -45,12 +45,16 @@ def _rank_reached(cum: F.Column, n: int, q: float) -> F.Column:
     return cum >= F.lit(q * n)
 
 
-def _first_reaching(hist: DataFrame, below: int, n: int, q: float) -> float | None:
-    """Smallest value whose cumulative count reaches the target rank."""
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _first_reaching(hist: DataFrame, n: int, q: float) -> float | None:
+    """Smallest value whose cumulative count reaches the target rank.
+
+    ``hist`` holds (v, c) with one NULL-valued row counting everything below
+    the bracket; it sorts first, so the running sum starts from it.
+    """
+    w = Window.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     row = (
-        hist.withColumn("cum", F.sum("c").over(w) + F.lit(below))
-        .where(_rank_reached(F.col("cum"), n, q))
+        hist.withColumn("cum", F.sum("c").over(w))
+        .where(F.col("v").isNotNull() & _rank_reached(F.col("cum"), n, q))
         .agg(F.min("v").alias("p"))
         .first()
     )
@@ -71,25 +75,23 @@ def exact_percentile(df: DataFrame, column: str, q: float = 0.95) -> float | Non
     n = stats["n"]
     if n == 0:
         return None
-    lo, hi = stats["b"][0], stats["b"][1]
-    if lo_q == 0.0:
-        lo = None
-    if hi_q == 1.0:
-        hi = None
-    low_side = values.where(F.col("v") < F.lit(lo)) if lo is not None else None
-    below = 0 if low_side is None else low_side.count()
-    in_range = values
-    if lo is not None:
-        in_range = in_range.where(F.col("v") >= F.lit(lo))
-    if hi is not None:
-        in_range = in_range.where(F.col("v") <= F.lit(hi))
-    hist = in_range.groupBy("v").agg(F.count("*").alias("c"))
-    p = _first_reaching(hist, below, n, q)
-    if p is not None and (lo is None or below * 100 < q * 100 * n):
+    lo = stats["b"][0] if lo_q > 0.0 else None
+    hi = stats["b"][1] if hi_q < 1.0 else None
+    # Values below the bracket collapse into one NULL key (combined map-side);
+    # values above it are dropped; the rest are counted per distinct value.
+    bracket = values if hi is None else values.where(F.col("v") <= F.lit(hi))
+    key = F.col("v") if lo is None else F.when(F.col("v") >= F.lit(lo), F.col("v"))
+    hist = bracket.groupBy(key.alias("v")).agg(F.count("*").alias("c"))
+    p = _first_reaching(hist, n, q)
+    if p is not None and (lo is None or p > lo or _below(values, lo) * 100 < q * 100 * n):
         return p
     # The sketch bound did not hold: fall back to the whole distinct-value histogram.
     full = values.groupBy("v").agg(F.count("*").alias("c"))
-    return _first_reaching(full, 0, n, q)
+    return _first_reaching(full, n, q)
+
+
+def _below(values: DataFrame, lo: float) -> int:
+    return values.where(F.col("v") < F.lit(lo)).count()
 
 
 def percentile(df: DataFrame, column: str, q: float = 0.95, exact: bool = True):
