@@ -41,3 +41,14 @@ def test_approx_percentile_within_rank_error(spark):
     below = sum(v < p for v in values) / len(values)
     at_most = sum(v <= p for v in values) / len(values)
     assert p in values and below <= 0.96 and at_most >= 0.94
+
+
+def test_exact_percentile_narrows_large_inputs(spark, monkeypatch):
+    from voltlake.functions import percentile as pct
+
+    monkeypatch.setattr(pct, "MAX_BRACKET_ROWS", 0.001)
+    rnd = random.Random(11)
+    values = [rnd.random() * 1000 for _ in range(50000)] + [500.0] * 5000
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for q in (0.5, 0.95, 0.999):
+        assert pct.exact_percentile(df, "x", q) == _brute(values, q)
