@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import date_literal, round_half_away, ts_literal
-from voltlake.operators.features import class_weights, train_eval_split
+from voltlake.operators.features import class_weights, split_bucket
 from voltlake.schemas import MODEL_FEATURES
 
 DEFAULT_MAX_ITER = 50
@@ -56,14 +56,19 @@ def _stages(feature_cols: list[str], max_iter: int, reg_param: float):
     ]
 
 
-def training_rows(features: DataFrame, eval_fraction: float = 0.2) -> DataFrame:
-    """Labelled rows of the training split, with the label as double and class weights."""
+def training_rows(features: DataFrame, eval_fraction: float = 0.2) -> tuple[DataFrame, dict]:
+    """Labelled rows of the training split with label and class weight, and the weights.
+
+    The per-class weights are one row per label value (at most two), so they
+    are read back and applied as a literal expression instead of a join.
+    """
     labelled = features.where(F.col("is_anomaly").isNotNull())
-    split = train_eval_split(labelled, eval_fraction).where(F.col("split") == "train").drop("split")
-    train = labelled.join(split, ["vehicle_id", "event_date"], "left_semi")
-    # class_weights has at most two rows: a proven-small side to broadcast.
-    weights = F.broadcast(class_weights(train).select("is_anomaly", "weight"))
-    return train.join(weights, "is_anomaly").withColumn("label", F.col("is_anomaly").cast("double"))
+    bucket = split_bucket(F.col("vehicle_id"), F.col("event_date"))
+    train = labelled.where(F.coalesce(bucket >= F.lit(100.0 * eval_fraction), F.lit(True)))
+    weights = {r["is_anomaly"]: r["weight"] for r in class_weights(train).collect()}
+    weight = F.when(F.col("is_anomaly"), F.lit(weights.get(True, 0.0))).otherwise(F.lit(weights.get(False, 0.0)))
+    rows = train.withColumn("weight", weight).withColumn("label", F.col("is_anomaly").cast("double"))
+    return rows, weights
 
 
 def train_anomaly_model(
@@ -80,9 +85,8 @@ def train_anomaly_model(
     such a model cannot separate anything.
     """
     cols = list(feature_cols or MODEL_FEATURES)
-    train = training_rows(features, eval_fraction)
-    classes = train.select("is_anomaly").distinct().count()
-    if classes < 2:
+    train, weights = training_rows(features, eval_fraction)
+    if len(weights) < 2:
         raise ValueError("training rows hold fewer than two label values")
     model = Pipeline(stages=_stages(cols, max_iter, reg_param)).fit(train)
     if path is not None:
