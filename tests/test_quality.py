@@ -91,3 +91,10 @@ def test_failure_windows(spark):
         (base, base + dt.timedelta(seconds=300), 2),
         (base + dt.timedelta(seconds=300), base + dt.timedelta(seconds=600), 1),
     ]
+
+
+def test_fleet_wide_gaps(spark):
+    h = 60
+    rows = [reading(0), reading(10 * h, vehicle_id="EV-0001"), reading(40 * h)]
+    gaps = quality.ingestion_gaps(raw_frame(spark, rows), reading(41 * h)["timestamp"], by=()).collect()
+    assert [(g.gap_hours, g.is_open) for g in gaps] == [(30.0, False)]

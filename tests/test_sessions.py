@@ -55,3 +55,27 @@ def test_matches_plain_scan_on_table(spark, data_root):
     for chunk in ("1 hour", "10 minutes"):
         got = sorted((tuple(norm(x) for x in r) for r in charging_session_starts(fact, chunk).collect()), key=str)
         assert got == want
+
+
+def test_random_series_match_plain_scan(spark):
+    import datetime as dt
+    import random
+
+    from readings import BASE
+
+    rnd = random.Random(7)
+    rows = []
+    for v in range(6):
+        t = BASE
+        for _ in range(rnd.randint(1, 120)):
+            t += dt.timedelta(seconds=rnd.choice([0, 10, 300, 3599, 3600, 7200, 90000]))
+            ts = None if rnd.random() < 0.03 else t
+            flag = rnd.choice([True, True, False, None])
+            soc = rnd.choice([None, 10.0, 20.0, 30.0])
+            rows.append(reading(0, vehicle_id=rnd.choice([f"EV-{v:04d}", None]) if v == 0 else f"EV-{v:04d}",
+                                timestamp=ts, charging_status=flag, battery_soc=soc))
+    fact = fact_frame(spark, rows)
+    want = _python_starts(fact.select("vehicle_id", "timestamp", "battery_soc", "charging_status").collect())
+    for chunk in ("1 minute", "1 hour", "1 day"):
+        got = sorted((tuple(norm(x) for x in r) for r in charging_session_starts(fact, chunk).collect()), key=str)
+        assert got == want

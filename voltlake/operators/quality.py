@@ -80,9 +80,13 @@ def ingestion_gaps(
     readings: DataFrame,
     as_of: str | dt.datetime,
     max_gap: str | float | dt.timedelta = "25 hours",
+    by: tuple[str, ...] = ("vehicle_id",),
     bucket: str = "1 hour",
 ) -> DataFrame:
-    """Per vehicle, silences longer than ``max_gap``, including the open one up to ``as_of``.
+    """Per key (vehicle by default), silences longer than ``max_gap``, including the open one.
+
+    ``by=()`` watches the fleet as a whole.  Rows with a NULL key or timestamp,
+    or after ``as_of``, are ignored.
 
     Readings are first reduced to the first and last instant per vehicle and
     hour bucket (a partial aggregate, so a chatty vehicle costs one row per
@@ -95,23 +99,24 @@ def ingestion_gaps(
     if gap_s * 1_000_000 < bucket_us:
         bucket_us = max(int(gap_s * 1_000_000), 1)
     cutoff = ts_literal(as_of)
-    kept = readings.where(
-        F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("timestamp") <= cutoff)
-    )
-    buckets = kept.groupBy("vehicle_id", F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).alias("b")).agg(
-        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
-    )
-    w = Window.partitionBy("vehicle_id").orderBy("b")
+    keys = list(by)
+    ok = F.col("timestamp").isNotNull() & (F.col("timestamp") <= cutoff)
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    buckets = readings.where(ok).groupBy(
+        *keys, F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).alias("b")
+    ).agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    w = Window.partitionBy(*keys).orderBy("b")
     gap_hours = gap_s * 1_000_000 / MICROS_PER_HOUR
     edges = buckets.select(
-        "vehicle_id",
+        *keys,
         "first_ts",
         "last_ts",
         F.lag("last_ts").over(w).alias("prev_last"),
         F.lead("b").over(w).isNull().alias("is_last"),
     )
     # Each bucket yields at most two gaps: the silence before it, and for the
-    # vehicle's last bucket the silence still open at as_of.
+    # key's last bucket the silence still open at as_of.
     closed = F.when(
         F.col("prev_last").isNotNull() & (hours_between("first_ts", "prev_last") > F.lit(gap_hours)),
         F.struct(F.col("prev_last").alias("gap_start"), F.col("first_ts").alias("gap_end"), F.lit(False).alias("is_open")),
@@ -120,9 +125,9 @@ def ingestion_gaps(
         F.col("is_last") & (hours_between(cutoff, "last_ts") > F.lit(gap_hours)),
         F.struct(F.col("last_ts").alias("gap_start"), cutoff.alias("gap_end"), F.lit(True).alias("is_open")),
     )
-    gaps = edges.select("vehicle_id", F.inline(F.array_compact(F.array(closed, still_open))))
+    gaps = edges.select(*keys, F.inline(F.array_compact(F.array(closed, still_open))))
     return gaps.select(
-        "vehicle_id", "gap_start", "gap_end", hours_between("gap_end", "gap_start").alias("gap_hours"), "is_open"
+        *keys, "gap_start", "gap_end", hours_between("gap_end", "gap_start").alias("gap_hours"), "is_open"
     )
 
 

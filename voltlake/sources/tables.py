@@ -142,9 +142,10 @@ def replace_clustered(
     split by time, and each file's row groups carry tight vehicle min/max
     statistics for skipping.  Everything the table held before is removed.
     """
+    keys = list(dict.fromkeys([partition, cluster, order]))
     (
-        df.repartitionByRange(partition, cluster, order)
-        .sortWithinPartitions(partition, cluster, order)
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition)
