@@ -69,3 +69,67 @@ def test_thresholds_are_parameters(spark):
     rows = [reading(battery_temperature=36.0)]
     out = detect_anomalies(fact_frame(spark, rows), Thresholds(battery_temp_max=35.0)).first()
     assert list(out.anomaly_reasons) == ["battery_temp_high"]
+
+
+def _batch_python(bt, mt, soc, speed, chg):
+    """SQL three-valued logic written out in Python; None is unknown."""
+    def gt(x, t):
+        return None if x is None or x != x else x > t
+
+    def lt(x, t):
+        return None if x is None or x != x else x < t
+
+    def and3(*xs):
+        return False if any(x is False for x in xs) else (None if any(x is None for x in xs) else True)
+
+    def or3(*xs):
+        return True if any(x is True for x in xs) else (None if any(x is None for x in xs) else False)
+
+    a, b = gt(bt, 38), gt(mt, 70)
+    c = and3(lt(soc, 15), gt(speed, 0), None if chg is None else not chg)
+    codes = [code for ok, code in zip((a, b, c), ALL.split(",")) if ok is True]
+    return or3(a, b, c), ",".join(codes)
+
+
+def _stream_python(bt, mt, soc, speed, chg):
+    def val(x, default):
+        return default if x is None or x != x else x
+
+    codes = []
+    if val(bt, 0) > 38:
+        codes.append("battery_temp_high")
+    if val(mt, 0) > 70:
+        codes.append("motor_temp_high")
+    if val(soc, 100) < 15 and val(speed, 0) > 0 and not (chg or False):
+        codes.append("low_soc_while_driving")
+    return bool(codes), ",".join(codes) or None
+
+
+def test_rules_match_python_on_random_rows(spark):
+    import random
+
+    rnd = random.Random(5)
+
+    def pick(*vals):
+        return rnd.choice(list(vals))
+
+    cases = []
+    for i in range(400):
+        cases.append((
+            pick(None, float("nan"), 38.0, 38.01, 25.0, 45.0),
+            pick(None, float("nan"), 70.0, 70.5, 40.0),
+            pick(None, float("nan"), 14.99, 15.0, 60.0),
+            pick(None, float("nan"), 0.0, 0.1, 50.0),
+            pick(None, True, False),
+        ))
+    rows = [reading(i, battery_temperature=c[0], motor_temperature=c[1], battery_soc=c[2], speed=c[3],
+                    charging_status=c[4], odometer=float(i)) for i, c in enumerate(cases)]
+    fact = fact_frame(spark, rows)
+    batch = enrich_batch(fact, "2026-09-15", NOW)
+    got_batch = sorted((r.timestamp, r.is_anomaly, r.anomaly_reason) for r in batch.collect())
+    want_batch = sorted((reading(i)["timestamp"], *_batch_python(*c)) for i, c in enumerate(cases))
+    assert got_batch == want_batch
+    stream = enrich_readings(fact, now=NOW)
+    got_stream = sorted((r.timestamp, r.is_anomaly, r.anomaly_reason) for r in stream.collect())
+    want_stream = sorted((reading(i)["timestamp"], *_stream_python(*c)) for i, c in enumerate(cases))
+    assert got_stream == want_stream
