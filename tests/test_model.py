@@ -81,3 +81,31 @@ def test_single_class_is_refused(spark, feature_table, tmp_path):
     one_class = feature_table.withColumn("is_anomaly", F.lit(False))
     with pytest.raises(ValueError):
         model.train_anomaly_model(one_class, str(tmp_path))
+
+
+def test_scores_equal_the_fitted_formula(fitted, feature_table):
+    """Recompute every probability from the coefficients and imputer means."""
+    import math
+
+    from voltlake.schemas import MODEL_FEATURES
+
+    lr = fitted.stages[-1]
+    means = fitted.stages[1].surrogateDF.first().asDict()
+    weights = dict(zip(MODEL_FEATURES, lr.coefficients.toArray()))
+
+    def prob(row):
+        z = lr.intercept
+        for name in MODEL_FEATURES:
+            x = row[name]
+            x = means[f"f__{name}"] if x is None or x != x else float(x)
+            z += weights[name] * x
+        return 1.0 / (1.0 + math.exp(-z))
+
+    scored = model.predict(fitted, feature_table).collect()
+    for row in scored:
+        p_true = [p.prob for p in row.predicted_is_anomaly_probs if p.label][0]
+        assert p_true == pytest.approx(prob(row), abs=1e-9)
+        assert row.predicted_is_anomaly == (p_true > 0.5)
+    best = sorted(scored, key=lambda r: (-round(prob(r) + 1e-9, 4), r.vehicle_id or "", r.event_date))[:20]
+    ranked = model.rank_anomalies(fitted, feature_table).collect()
+    assert [r.anomaly_probability for r in ranked] == pytest.approx([round(prob(r) + 1e-9, 4) for r in best], abs=1e-9)
