@@ -10,9 +10,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from voltlake.functions.columns import date_literal, utc_day
 from voltlake.operators.features import ml_features_filled
 from voltlake.operators.model import high_risk_count, predictions_table, train_anomaly_model
 from voltlake.operators.rules import DEFAULT_THRESHOLDS, Thresholds, enrich_batch
@@ -22,9 +21,9 @@ from voltlake.sources.lake import read_lake
 from voltlake.sources.tables import (
     TABLES,
     WRITE_ID,
-    append_rows,
     read_table,
     replace_day,
+    replace_writer_batch,
     table_path,
     write_table,
 )
@@ -56,26 +55,21 @@ def enrich_day_job(
 
     The delete goes by the day of each row's timestamp, whichever writer
     made it; the insert takes the fact rows whose lake date is the run day.
-    New rows on the run day replace its directory (emptying it when there
-    are none); late readings, whose timestamp falls on an earlier day, are
-    appended to their own day and stay.  Returns the whole table afterwards.
+    Late readings, whose timestamp falls on an earlier day, land in their own
+    day and stay.  The day is emptied first (a write of no rows), then all new
+    rows are written in one pass under this run's ``write_id``, so the fact
+    day is scanned once and a rerun replaces its own late rows instead of
+    adding them again.  Returns the whole table afterwards.
     """
     configure_session(spark)
-    fact = read_table(spark, warehouse, "fact_telemetry", run_date=run_date)
-    fresh = enrich_batch(fact, run_date, now, thresholds)
-    day = date_literal(run_date)
-    tag = f"nightly-{dt.date.fromisoformat(str(run_date)).isoformat()}"
+    day_text = dt.date.fromisoformat(str(run_date)).isoformat()
     spec = TABLES["telemetry_enriched"]
-    on_day = fresh.where(utc_day("timestamp") == day).withColumn(WRITE_ID, F.lit(tag))
-    replace_day(
-        on_day.select(*spec.columns, WRITE_ID),
-        table_path(warehouse, "telemetry_enriched"),
-        run_date,
-        partition=spec.partition,
-        subpartitions=(WRITE_ID,),
-    )
-    late = fresh.where(~F.coalesce(utc_day("timestamp") == day, F.lit(False)))
-    append_rows(late, warehouse, "telemetry_enriched", tag)
+    path = table_path(warehouse, "telemetry_enriched")
+    empty = spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField(WRITE_ID, T.StringType())]))
+    replace_day(empty, path, day_text, partition=spec.partition, subpartitions=(WRITE_ID,))
+    fact = read_table(spark, warehouse, "fact_telemetry", run_date=day_text)
+    fresh = enrich_batch(fact, day_text, now, thresholds)
+    replace_writer_batch(fresh, warehouse, "telemetry_enriched", f"nightly-{day_text}")
     return read_table(spark, warehouse, "telemetry_enriched")
 
 
