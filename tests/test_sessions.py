@@ -79,3 +79,42 @@ def test_random_series_match_plain_scan(spark):
     for chunk in ("1 minute", "1 hour", "1 day"):
         got = sorted((tuple(norm(x) for x in r) for r in charging_session_starts(fact, chunk).collect()), key=str)
         assert got == want
+
+
+def _python_sessions(rows):
+    """Sessions by walking each vehicle's sorted readings in plain Python."""
+    by_vehicle = {}
+    for r in rows:
+        by_vehicle.setdefault(r.vehicle_id, []).append(r)
+    rank = {None: 0, False: 1, True: 2}
+    out = []
+    for vid, series in by_vehicle.items():
+        series.sort(key=lambda r: (r.timestamp is not None, r.timestamp or 0, rank[r.charging_status],
+                                   r.battery_soc is not None, r.battery_soc if r.battery_soc is not None else 0))
+        prev, current, n = None, None, 0
+        for r in series:
+            if r.charging_status is True:
+                if prev is not True:
+                    n += 1
+                    current = [vid, n, r.timestamp, r.timestamp, 0, r.battery_soc, r.battery_soc, 0.0]
+                    out.append(current)
+                current[3], current[4], current[6] = r.timestamp, current[4] + 1, r.battery_soc
+                p = r.power_consumption
+                current[7] += 0.0 if p is None or p != p else -p
+            prev = r.charging_status
+    return sorted((tuple(norm(x) for x in s[:7]) + (round(s[7] / 12 + (1e-9 if s[7] > 0 else -1e-9), 2) + 0.0,)
+                   for s in out), key=str)
+
+
+def test_sessions_match_plain_walk(spark, data_root):
+    from voltlake.operators.sessions import charging_sessions
+    from voltlake.operators.warehouse import fact_telemetry, raw_telemetry
+
+    lake = spark.read.parquet(os.path.join(data_root, "odd", "telemetry_raw.parquet"))
+    fact = fact_telemetry(raw_telemetry(lake))
+    cols = ["vehicle_id", "timestamp", "battery_soc", "charging_status", "power_consumption"]
+    want = _python_sessions(fact.select(*cols).collect())
+    for chunk in ("1 hour", "10 minutes"):
+        got = sorted((tuple(norm(x) for x in r) for r in charging_sessions(fact, chunk).collect()), key=str)
+        assert got == want
+    assert len(want) == charging_session_starts(fact).count()

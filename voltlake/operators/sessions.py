@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.columns import duration_seconds
+from voltlake.functions.columns import clean, duration_seconds, round_half_away
 
 DEFAULT_CHUNK = "1 hour"
 
@@ -61,3 +61,90 @@ def charging_session_starts(fact: DataFrame, chunk: str = DEFAULT_CHUNK) -> Data
     )
     cols = ["vehicle_id", "timestamp", "battery_soc"]
     return inner_starts.select(*cols).unionByName(first_starts.select(*cols))
+
+
+def charging_sessions(
+    fact: DataFrame, chunk: str = DEFAULT_CHUNK, interval_seconds: int = 300
+) -> DataFrame:
+    """One row per charging session: a start and the charging readings that follow it.
+
+    A session runs from a start (see ``charging_session_starts``) through the
+    vehicle's following readings while they stay flagged as charging.  Columns:
+    ``vehicle_id, session_no`` (1-based per vehicle), ``session_start``,
+    ``session_end`` (instant of its last reading), ``readings``,
+    ``soc_at_start``, ``soc_at_end`` and ``energy_charged_kwh`` (interval times
+    the sum of -power over its readings, NaN and NULL adding nothing).
+
+    Numbering needs a running count of starts along each vehicle's history.
+    It is split the same way as the starts: a running count inside each
+    (vehicle, chunk), plus an offset per chunk summed over the chunk-level
+    frame, so no task holds a vehicle's whole history.
+    """
+    chunk_us = int(duration_seconds(chunk) * 1_000_000)
+    # Non-null keys, so the chunk frame joins back on the window's own partitioning.
+    rows = fact.select(
+        "vehicle_id",
+        "timestamp",
+        "battery_soc",
+        "charging_status",
+        "power_consumption",
+        F.coalesce(F.col("vehicle_id"), F.lit("")).alias("vkey"),
+        F.col("vehicle_id").isNull().alias("vnull"),
+        F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(chunk_us)), F.lit(-(2**62))).alias("chunk"),
+        _flag_rank(F.col("charging_status")).alias("flag_rank"),
+    )
+    keys = ["vkey", "vnull", "chunk"]
+    order = [F.col("timestamp").asc_nulls_first(), F.col("flag_rank").asc(), F.col("battery_soc").asc_nulls_first()]
+    in_chunk = Window.partitionBy(*keys).orderBy(*order)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = F.lag("charging_status").over(in_chunk)
+    pos = F.row_number().over(in_chunk)
+    ordered = rows.select("*", prev.alias("prev"), pos.alias("pos")).withColumn(
+        "inner_start",
+        F.coalesce(
+            (F.col("charging_status") & (F.col("pos") > 1) & ~F.coalesce(F.col("prev"), F.lit(False))).cast("int"),
+            F.lit(0),
+        ),
+    )
+    ordered = ordered.select(
+        "*",
+        F.sum("inner_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
+        F.sum("inner_start").over(whole_chunk).alias("inner_total"),
+        F.last("flag_rank").over(whole_chunk).alias("last_rank"),
+    )
+    by_chunk = Window.partitionBy("vkey", "vnull").orderBy("chunk")
+    chunks = ordered.where(F.col("pos") == 1).select(
+        *keys,
+        F.coalesce(
+            (F.col("charging_status") & (F.coalesce(F.lag("last_rank").over(by_chunk), F.lit(0)) < 2)).cast("int"),
+            F.lit(0),
+        ).alias("first_start"),
+        "inner_total",
+    )
+    chunks = chunks.select(
+        *keys,
+        "first_start",
+        F.coalesce(
+            F.sum(F.col("first_start") + F.col("inner_total")).over(
+                by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("offset"),
+    )
+    charging = ordered.where(F.col("charging_status")).join(chunks, keys, "inner")
+    numbered = charging.withColumn("session_no", F.col("offset") + F.col("first_start") + F.col("run"))
+    key = F.struct("timestamp", "flag_rank", "battery_soc")
+    h = interval_seconds / 3600.0
+    return numbered.groupBy("vehicle_id", "vnull", "vkey", "session_no").agg(
+        F.min_by("timestamp", key).alias("session_start"),
+        F.max_by("timestamp", key).alias("session_end"),
+        F.count("*").alias("readings"),
+        F.min_by("battery_soc", key).alias("soc_at_start"),
+        F.max_by("battery_soc", key).alias("soc_at_end"),
+        round_half_away(F.sum(F.coalesce(-clean("power_consumption"), F.lit(0.0))) * F.lit(h), 2).alias(
+            "energy_charged_kwh"
+        ),
+    ).select(
+        "vehicle_id", "session_no", "session_start", "session_end", "readings", "soc_at_start", "soc_at_end",
+        "energy_charged_kwh",
+    )

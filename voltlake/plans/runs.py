@@ -143,6 +143,10 @@ def run_charging_session_starts(spark, data_dir):
     return sessions.charging_session_starts(fact_from(spark, data_dir))
 
 
+def run_charging_sessions(spark, data_dir):
+    return sessions.charging_sessions(fact_from(spark, data_dir))
+
+
 def run_charge_start_summary(spark, data_dir):
     return analytics.charge_start_summary(fact_from(spark, data_dir))
 
