@@ -79,6 +79,13 @@ def test_random_series_match_plain_scan(spark):
     for chunk in ("1 minute", "1 hour", "1 day"):
         got = sorted((tuple(norm(x) for x in r) for r in charging_session_starts(fact, chunk).collect()), key=str)
         assert got == want
+    from voltlake.operators.sessions import charging_sessions
+
+    cols = ["vehicle_id", "timestamp", "battery_soc", "charging_status", "power_consumption"]
+    want_sessions = _python_sessions(fact.select(*cols).collect())
+    for chunk in ("1 minute", "1 hour", "1 day"):
+        got = sorted((tuple(norm(x) for x in r) for r in charging_sessions(fact, chunk).collect()), key=str)
+        assert got == want_sessions
 
 
 def _python_sessions(rows):

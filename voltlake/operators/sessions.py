@@ -75,76 +75,89 @@ def charging_sessions(
     ``soc_at_start``, ``soc_at_end`` and ``energy_charged_kwh`` (interval times
     the sum of -power over its readings, NaN and NULL adding nothing).
 
-    Numbering needs a running count of starts along each vehicle's history.
-    It is split the same way as the starts: a running count inside each
-    (vehicle, chunk), plus an offset per chunk summed over the chunk-level
-    frame, so no task holds a vehicle's whole history.
+    One linear plan, split like the starts: a window inside each (vehicle,
+    chunk) numbers the sessions begun in the chunk, the readings collapse
+    into one piece per (chunk, local session) plus one for the chunk's other
+    readings, and windows over that small piece frame carry the previous
+    chunk's last flag and the running count of earlier sessions.  Pieces of a
+    session cut by a chunk boundary are merged at the end.
     """
     chunk_us = int(duration_seconds(chunk) * 1_000_000)
-    # Non-null keys, so the chunk frame joins back on the window's own partitioning.
+    h = interval_seconds / 3600.0
+    # Non-null vehicle key, so NULL ids form one series and every later step
+    # can reuse the first shuffle's partitioning.
     rows = fact.select(
         "vehicle_id",
         "timestamp",
         "battery_soc",
         "charging_status",
-        "power_consumption",
+        clean("power_consumption").alias("power"),
         F.coalesce(F.col("vehicle_id"), F.lit("")).alias("vkey"),
         F.col("vehicle_id").isNull().alias("vnull"),
         F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(chunk_us)), F.lit(-(2**62))).alias("chunk"),
         _flag_rank(F.col("charging_status")).alias("flag_rank"),
     )
-    keys = ["vkey", "vnull", "chunk"]
     order = [F.col("timestamp").asc_nulls_first(), F.col("flag_rank").asc(), F.col("battery_soc").asc_nulls_first()]
-    in_chunk = Window.partitionBy(*keys).orderBy(*order)
+    in_chunk = Window.partitionBy("vkey", "vnull", "chunk").orderBy(*order)
     whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev = F.lag("charging_status").over(in_chunk)
-    pos = F.row_number().over(in_chunk)
-    ordered = rows.select("*", prev.alias("prev"), pos.alias("pos")).withColumn(
-        "inner_start",
+    flagged = rows.select(
+        "*",
         F.coalesce(
-            (F.col("charging_status") & (F.col("pos") > 1) & ~F.coalesce(F.col("prev"), F.lit(False))).cast("int"),
+            (
+                F.col("charging_status")
+                & (F.row_number().over(in_chunk) > 1)
+                & ~F.coalesce(F.lag("charging_status").over(in_chunk), F.lit(False))
+            ).cast("int"),
             F.lit(0),
-        ),
+        ).alias("inner_start"),
     )
-    ordered = ordered.select(
+    ordered = flagged.select(
         "*",
         F.sum("inner_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
         F.sum("inner_start").over(whole_chunk).alias("inner_total"),
+        F.first("charging_status").over(whole_chunk).alias("first_cs"),
         F.last("flag_rank").over(whole_chunk).alias("last_rank"),
     )
-    by_chunk = Window.partitionBy("vkey", "vnull").orderBy("chunk")
-    chunks = ordered.where(F.col("pos") == 1).select(
-        *keys,
-        F.coalesce(
-            (F.col("charging_status") & (F.coalesce(F.lag("last_rank").over(by_chunk), F.lit(0)) < 2)).cast("int"),
-            F.lit(0),
-        ).alias("first_start"),
-        "inner_total",
-    )
-    chunks = chunks.select(
-        *keys,
-        "first_start",
-        F.coalesce(
-            F.sum(F.col("first_start") + F.col("inner_total")).over(
-                by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("offset"),
-    )
-    charging = ordered.where(F.col("charging_status")).join(chunks, keys, "inner")
-    numbered = charging.withColumn("session_no", F.col("offset") + F.col("first_start") + F.col("run"))
     key = F.struct("timestamp", "flag_rank", "battery_soc")
-    h = interval_seconds / 3600.0
-    return numbered.groupBy("vehicle_id", "vnull", "vkey", "session_no").agg(
-        F.min_by("timestamp", key).alias("session_start"),
-        F.max_by("timestamp", key).alias("session_end"),
+    piece = F.when(F.col("charging_status"), F.col("run")).otherwise(F.lit(-1))
+    pieces = ordered.groupBy("vkey", "vnull", "vehicle_id", "chunk", piece.alias("piece")).agg(
+        F.min(key).alias("first_key"),
+        F.max(key).alias("last_key"),
         F.count("*").alias("readings"),
-        F.min_by("battery_soc", key).alias("soc_at_start"),
-        F.max_by("battery_soc", key).alias("soc_at_end"),
-        round_half_away(F.sum(F.coalesce(-clean("power_consumption"), F.lit(0.0))) * F.lit(h), 2).alias(
-            "energy_charged_kwh"
-        ),
-    ).select(
-        "vehicle_id", "session_no", "session_start", "session_end", "readings", "soc_at_start", "soc_at_end",
-        "energy_charged_kwh",
+        F.sum(F.coalesce(-F.col("power"), F.lit(0.0))).alias("charged"),
+        F.first("first_cs").alias("first_cs"),
+        F.first("last_rank").alias("last_rank"),
+        F.first("inner_total").alias("inner_total"),
+    )
+    along = Window.partitionBy("vkey", "vnull").orderBy("chunk", "piece")
+    marked = pieces.select(
+        "*",
+        F.coalesce(F.lag("chunk").over(along) != F.col("chunk"), F.lit(True)).alias("chunk_opens"),
+        F.coalesce(F.lag("last_rank").over(along), F.lit(0)).alias("prev_rank"),
+    )
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chunk_prev = F.last(F.when(F.col("chunk_opens"), F.col("prev_rank")), ignorenulls=True).over(upto)
+    opened = marked.withColumn(
+        "first_start", F.coalesce((F.col("first_cs") & (chunk_prev < 2)).cast("int"), F.lit(0))
+    )
+    chunk_starts = F.col("first_start") + F.col("inner_total")
+    numbered = opened.withColumn(
+        "offset", F.sum(F.when(F.col("chunk_opens"), chunk_starts).otherwise(F.lit(0))).over(upto) - chunk_starts
+    ).where(F.col("piece") >= 0)
+    sessions = numbered.withColumn("session_no", F.col("offset") + F.col("first_start") + F.col("piece"))
+    merged = sessions.groupBy("vkey", "vnull", "vehicle_id", "session_no").agg(
+        F.min("first_key").alias("first_key"),
+        F.max("last_key").alias("last_key"),
+        F.sum("readings").alias("readings"),
+        F.sum("charged").alias("charged"),
+    )
+    return merged.select(
+        "vehicle_id",
+        "session_no",
+        F.col("first_key.timestamp").alias("session_start"),
+        F.col("last_key.timestamp").alias("session_end"),
+        "readings",
+        F.col("first_key.battery_soc").alias("soc_at_start"),
+        F.col("last_key.battery_soc").alias("soc_at_end"),
+        round_half_away(F.col("charged") * F.lit(h), 2).alias("energy_charged_kwh"),
     )
