@@ -146,3 +146,35 @@ def temperature_profile(fact: DataFrame, column: str = "battery_temperature", ex
         F.lit(p).cast("double").alias("p95_value"),
         F.max(v).alias("max_value"),
     )
+
+
+def daily_energy_by_region(
+    fact: DataFrame, dim: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
+) -> DataFrame:
+    """Energy drawn and charged per region and lake day.
+
+    Drawn is interval times the sum of max(power, 0); charged is interval
+    times the sum of -power over readings flagged as charging (the flag
+    decides, as in ``charging_behavior``).  Readings are summed per vehicle
+    and day first, so only that small frame meets the dimension.  Ids
+    without a region form the NULL region; NULL ids drop out.
+    """
+    h = interval_hours(interval_seconds)
+    p = clean("power_consumption")
+    per_vehicle_day = (
+        fact.where(F.col("vehicle_id").isNotNull())
+        .groupBy("vehicle_id", "event_date")
+        .agg(
+            F.sum(F.coalesce(F.greatest(p, F.lit(0.0)), F.lit(0.0))).alias("drawn"),
+            F.sum(F.when(F.col("charging_status"), F.coalesce(-p, F.lit(0.0))).otherwise(F.lit(0.0))).alias("charged"),
+            F.count("*").alias("readings"),
+        )
+    )
+    joined = per_vehicle_day.join(dim.select("vehicle_id", "region"), "vehicle_id", "inner")
+    out = joined.groupBy("region", "event_date").agg(
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum("readings").alias("readings"),
+        round_half_away(F.sum("drawn") * F.lit(h), 2).alias("energy_drawn_kwh"),
+        round_half_away(F.sum("charged") * F.lit(h), 2).alias("energy_charged_kwh"),
+    )
+    return out.orderBy(F.col("region").asc_nulls_last(), "event_date")

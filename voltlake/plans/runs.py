@@ -123,6 +123,10 @@ def run_top_energy_consumers(spark, data_dir):
     return analytics.top_energy_consumers(fact_from(spark, data_dir), dim_from(spark, data_dir))
 
 
+def run_daily_energy_by_region(spark, data_dir):
+    return analytics.daily_energy_by_region(fact_from(spark, data_dir), dim_from(spark, data_dir))
+
+
 def run_hot_battery_vehicles(spark, data_dir):
     return analytics.hot_battery_vehicles(fact_from(spark, data_dir))
 
