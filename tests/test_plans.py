@@ -33,9 +33,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 def test_aggregate_before_join(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    plan = runs.run_top_energy_consumers(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    join_at = plan.index("Join")
-    assert "Aggregate" in plan[join_at:]
+    for fn in (runs.run_top_energy_consumers, runs.run_battery_metrics_by_model, runs.run_daily_energy_by_region):
+        plan = fn(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        join_at = plan.index("Join")
+        assert "Aggregate" in plan[join_at:]
 
 
 def test_day_reads_prune_partitions(spark, data_root, tmp_dir):
