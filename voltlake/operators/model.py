@@ -136,8 +136,9 @@ def evaluate_model(model: PipelineModel, features: DataFrame, cutoff: float = CU
     """One row of precision, recall, ROC AUC, accuracy, F1 and log loss over all labelled rows."""
     labelled = features.where(F.col("is_anomaly").isNotNull())
     scored = _scored(model, labelled).withColumn("label", F.col("is_anomaly").cast("double"))
+    # numBins=0: the exact ROC curve over every distinct score (a distributed sort), not a binned one.
     auc = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC"
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     ).evaluate(scored)
     y = F.col("is_anomaly")
     pred = F.col("p_true") > F.lit(cutoff)
