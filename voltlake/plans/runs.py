@@ -111,6 +111,10 @@ def run_encode_messages(spark, data_dir, limit=None):
     return messages.encode_messages(load(spark, data_dir, "telemetry_raw"), limit)
 
 
+def run_encode_messages_capped(spark, data_dir, limit=50):
+    return messages.encode_messages(load(spark, data_dir, "telemetry_raw"), limit)
+
+
 def run_conform_telemetry(spark, data_dir):
     raw = load(spark, data_dir, "telemetry_raw")
     return lake.conform_telemetry(raw.select(*reversed(raw.columns)))
