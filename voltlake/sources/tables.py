@@ -178,16 +178,6 @@ def replace_day(
     return path
 
 
-def append_rows(df: DataFrame, warehouse: str, name: str, write_id: str | None = None) -> None:
-    """Append rows to a declared table, in its layout."""
-    spec = TABLES[name]
-    out = to_storage(df, spec, write_id)
-    writer = out.write.mode("append")
-    if spec.partition_columns:
-        writer = writer.partitionBy(*spec.partition_columns)
-    writer.parquet(table_path(warehouse, name))
-
-
 def replace_writer_batch(df: DataFrame, warehouse: str, name: str, write_id: str) -> None:
     """Write one writer batch, replacing whatever an earlier attempt of it wrote.
 
