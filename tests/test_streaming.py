@@ -84,7 +84,7 @@ def test_sustained_threshold_stream_equals_batch(spark, data_root, tmp_dir):
     def run():
         stream = spark.readStream.schema(BACKLOG_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
         jobs.drain([jobs.sustained_threshold_stream(stream, out, ck)])
-        return spark.read.parquet(out)
+        return jobs.read_alerts(spark, out, jobs.SUSTAINED_ALERT_SCHEMA)
 
     run()
     _land(samples.where(late), src, "b")
@@ -101,7 +101,7 @@ def test_failure_windows_stream_equals_batch(spark, data_root, tmp_dir):
     def run():
         stream = spark.readStream.schema(JOB_RUNS_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
         jobs.drain([jobs.failure_windows_stream(stream, out, ck)])
-        return spark.read.parquet(out)
+        return jobs.read_alerts(spark, out, jobs.FAILURE_ALERT_SCHEMA)
 
     run()
     _land(runs.where(~late), src, "b")

@@ -385,13 +385,11 @@ def run_sustained_threshold_stream(spark, data_dir):
         load_stream(spark, data_dir, "backlog_samples"), out, scratch_path(spark, "checkpoint")
     )
     streams.drain([q])
-    return spark.read.schema("subscription string, period_start timestamp, mean_value double").parquet(out)
+    return streams.read_alerts(spark, out, streams.SUSTAINED_ALERT_SCHEMA)
 
 
 def run_failure_windows_stream(spark, data_dir):
     out = scratch_path(spark, "alerts")
     q = streams.failure_windows_stream(load_stream(spark, data_dir, "job_runs"), out, scratch_path(spark, "checkpoint"))
     streams.drain([q])
-    return spark.read.schema(
-        "job_name string, window_start timestamp, window_end timestamp, failures long"
-    ).parquet(out)
+    return streams.read_alerts(spark, out, streams.FAILURE_ALERT_SCHEMA)

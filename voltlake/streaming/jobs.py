@@ -11,13 +11,15 @@ therefore replaces what its first attempt wrote rather than adding to it, and
 the nightly batch writer can share the same table.  Progress lives in the
 checkpoint folder, which must be on shared storage.
 
-The two alert streams keep per-period aggregates in the state store without
-a watermark, so no late sample or run is ever dropped; each trigger rewrites
-the alert table from the full aggregate state, which is idempotent.
+The two alert streams keep no state in the state store: each micro-batch
+lands its partial aggregates under the checkpoint and recomputes only the
+days it touched, so no late sample or run is ever dropped and the work per
+trigger stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.errors import AnalysisException
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltlake.operators import quality
 from voltlake.operators.quality import period_means, sustained_from_means
 from voltlake.operators.rules import DEFAULT_THRESHOLDS, Thresholds, enrich_readings
 from voltlake.schemas import MESSAGE_SCHEMA, READING_COLUMNS
@@ -162,6 +165,49 @@ def drain(queries) -> None:
             raise q.exception()
 
 
+ALERT_DAY = "day"
+
+
+def _replace_days(alerts: DataFrame, output: str, days: list, ts: str) -> None:
+    """Rewrite the alert table's day directories for ``days``; an empty day is emptied."""
+    dated = alerts.withColumn(ALERT_DAY, F.to_date(F.col(ts))).persist()
+    try:
+        for day in sorted(days):
+            dated.where(F.col(ALERT_DAY) == F.lit(day)).drop(ALERT_DAY).write.mode("overwrite").parquet(
+                f"{output.rstrip('/')}/{ALERT_DAY}={day.isoformat()}"
+            )
+    finally:
+        dated.unpersist()
+
+
+def _land_partials(partials: DataFrame, path: str, batch_id: int, ts: str) -> list:
+    """Write one batch's partial aggregates under (day, batch); return the days it touched."""
+    dated = partials.withColumn(ALERT_DAY, F.to_date(F.col(ts))).withColumn("batch", F.lit(batch_id))
+    dated = dated.persist()
+    try:
+        (
+            dated.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ALERT_DAY, "batch")
+            .parquet(path)
+        )
+        return [r[ALERT_DAY] for r in dated.select(ALERT_DAY).distinct().collect()]
+    finally:
+        dated.unpersist()
+
+
+def read_alerts(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """An alert table written by the alert streams, without its day directories."""
+    try:
+        return spark.read.schema(f"{schema}, {ALERT_DAY} date").parquet(output).drop(ALERT_DAY)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+SUSTAINED_ALERT_SCHEMA = "subscription string, period_start timestamp, mean_value double"
+FAILURE_ALERT_SCHEMA = "job_name string, window_start timestamp, window_end timestamp, failures long"
+
+
 def sustained_threshold_stream(
     samples: DataFrame,
     output: str,
@@ -174,19 +220,31 @@ def sustained_threshold_stream(
     duration: str | float = "300 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The backlog alert run continuously; the alert table is rewritten each trigger.
-
-    Per-period sums and counts live in the state store (no watermark, so any
-    arrival order gives the batch answer).  Each trigger sees the complete
-    aggregate and rewrites ``output`` with the periods that end a sustained
-    breach, so a restart from the checkpoint neither repeats nor loses one.
+    """The backlog alert run continuously over samples as they arrive, late ones included.
+
+    Stateless and incremental: each micro-batch lands its per-period sums and
+    counts under ``<checkpoint>/partials`` (one directory per day and batch,
+    replaced if the batch is replayed), then recomputes the alerts of only the
+    days it touched, plus the next day (a run can cross midnight), from the
+    partials of those days and the day before, and rewrites just those day
+    directories of ``output``.  No sample is ever dropped for lateness, no
+    state grows in the state store, and a restart neither repeats nor loses
+    an alert.
     """
-    means = period_means(samples, key, ts, value, period)
+    partials_path = f"{checkpoint.rstrip('/')}/partials"
+    spark = samples.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sustained_from_means(batch, key, threshold, period, duration).write.mode("overwrite").parquet(output)
+        touched = _land_partials(period_means(batch, key, ts, value, period), partials_path, batch_id, "period_start")
+        if not touched:
+            return
+        days = set(touched) | {d + dt.timedelta(days=1) for d in touched}
+        needed = days | {d - dt.timedelta(days=1) for d in days}
+        stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(needed)))
+        means = stored.groupBy(key, "period_start").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        _replace_days(sustained_from_means(means, key, threshold, period, duration), output, list(days), "period_start")
 
-    return start_batches(means, sink, checkpoint, trigger, None, mode="complete")
+    return start_batches(samples, sink, checkpoint, trigger, None)
 
 
 def failure_windows_stream(
@@ -201,24 +259,32 @@ def failure_windows_stream(
 ) -> StreamingQuery:
     """Failed runs per job and tumbling window over the run log as a stream.
 
-    Counts are kept in the state store without a watermark, so a late run is
-    still counted in its window; each trigger rewrites ``output`` with every
-    window's current count.
+    Like the backlog alert: each micro-batch lands its per-window failure
+    counts under ``<checkpoint>/partials``, then recounts only the days it
+    touched and rewrites those day directories of ``output``, so a late run
+    is still counted in its window and nothing is kept in the state store.
+    Windows are aligned to the epoch and divide a day, so none crosses
+    midnight.
     """
     period_s = int(duration_seconds(period))
-    start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(period_s)) * F.lit(period_s))
-    counts = (
-        runs.where((F.col("state") == F.lit(failed_state)) & F.col(ts).isNotNull())
-        .groupBy(F.col(key).alias("job_name"), start.alias("window_start"))
-        .agg(F.count("*").alias("failures"))
-    )
+    partials_path = f"{checkpoint.rstrip('/')}/partials"
+    spark = runs.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        counts = quality.failure_windows(batch, key, ts, period, failed_state).select(
+            "job_name", "window_start", "failures"
+        )
+        touched = _land_partials(counts, partials_path, batch_id, "window_start")
+        if not touched:
+            return
+        stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(touched)))
+        windows = stored.groupBy("job_name", "window_start").agg(F.sum("failures").alias("failures"))
+        alerts = windows.select(
             "job_name",
             "window_start",
             (F.col("window_start") + F.expr(f"INTERVAL {period_s} SECONDS")).alias("window_end"),
             "failures",
-        ).write.mode("overwrite").parquet(output)
+        )
+        _replace_days(alerts, output, touched, "window_start")
 
-    return start_batches(counts, sink, checkpoint, trigger, None, mode="complete")
+    return start_batches(runs, sink, checkpoint, trigger, None)
