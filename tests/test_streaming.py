@@ -120,3 +120,23 @@ def test_read_messages_passes_bodies_through(spark, data_root, tmp_dir):
     jobs.drain([q])
     got = spark.read.parquet(out)
     assert rows_of(got) == rows_of(msgs.select(F.col("body").alias("value"), "publish_time"))
+
+
+def test_late_sample_can_withdraw_an_alert(spark, tmp_dir):
+    import datetime as dt
+
+    base = dt.datetime(2026, 9, 1, 23, 57)
+    # Made-up backlog samples: six breaching minutes across midnight, then a late low one.
+    high = [("sub-a", base + dt.timedelta(minutes=i), 20000.0) for i in range(6)]
+    low = [("sub-a", base + dt.timedelta(minutes=2, seconds=30), 0.0)]
+    src, out, ck = (os.path.join(tmp_dir, d) for d in ("src", "out", "ck"))
+    spark.createDataFrame(high, BACKLOG_SCHEMA).write.parquet(os.path.join(src, "a"))
+
+    def run():
+        stream = spark.readStream.schema(BACKLOG_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        jobs.drain([jobs.sustained_threshold_stream(stream, out, ck)])
+        return jobs.read_alerts(spark, out, jobs.SUSTAINED_ALERT_SCHEMA)
+
+    assert run().count() == 2
+    spark.createDataFrame(low, BACKLOG_SCHEMA).write.parquet(os.path.join(src, "b"))
+    assert run().count() == 0
