@@ -66,3 +66,17 @@ def test_health_job_reports_counts(spark, tmp_dir):
     report = battery_health_job(spark, lake.lake_path(root), out)
     assert (report.rows_read, report.rows_written) == (raw.count(), 5)
     assert read_health_table(spark, out).where("health_score IS NULL").count() == 0
+
+
+def test_retrain_and_score_rescores_every_vehicle_day(spark, data_root):
+    from voltlake.plans import runs
+
+    folder = os.path.join(data_root, "sf0.001")
+    predictions = runs.run_retrain_and_score(spark, folder).collect()
+    features = runs.run_ml_features_filled(spark, folder)
+    assert len(predictions) == features.count()
+    assert {(p.vehicle_id, p.event_date) for p in predictions} == {
+        (r.vehicle_id, r.event_date) for r in features.select("vehicle_id", "event_date").collect()
+    }
+    assert all(0.0 <= p.anomaly_probability <= 1.0 for p in predictions)
+    assert {p.refreshed_at for p in predictions} == {dt.datetime(2026, 9, 29)}
