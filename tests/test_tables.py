@@ -107,3 +107,23 @@ def test_writer_batches_replace_themselves(spark, tmp_dir):
     out = tables.read_table(spark, tmp_dir, "telemetry_enriched")
     assert out.count() == batch.count() + 3
     assert tables.read_table(spark, tmp_dir, "telemetry_enriched", run_date="2026-09-16").count() > 0
+
+
+def test_lake_files_are_compressed(spark, tmp_dir):
+    lake.write_lake(_two_days(spark), tmp_dir, compression="snappy")
+    one_file = glob.glob(f"{lake.lake_path(tmp_dir)}/date=*/*.parquet")[0]
+    meta = pq.ParquetFile(one_file).metadata
+    assert meta.row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_read_lake_applies_declared_schema(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    raw = _two_days(spark)
+    shuffled = raw.withColumnRenamed("event_date", "date").select(
+        F.lit("extra").alias("unknown"), *reversed(READING_COLUMNS), "date"
+    )
+    shuffled.write.partitionBy("date").parquet(lake.lake_path(tmp_dir))
+    back = lake.read_lake(spark, tmp_dir)
+    assert back.columns == READING_COLUMNS + ["date"]
+    assert rows_of(back.drop("date")) == rows_of(raw.select(*READING_COLUMNS))
