@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.language import identify_language, train_language_model
 from voltlake.llm.mixing import domain_posteriors, mixing_rates
+from voltlake.llm.near_duplicates import near_duplicates
 from voltlake.llm.neighbours import nearest_neighbours
 from voltlake.llm.pieces import encode_pieces, read_model
 from voltlake.llm.repetition import repetition_rules
@@ -78,3 +79,8 @@ def run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate classes of all documents: four-word shingles, similarity 0.85."""
+    return near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
