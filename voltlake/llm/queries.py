@@ -9,6 +9,7 @@ from voltlake.llm.language import identify_language, train_language_model
 from voltlake.llm.mixing import domain_posteriors, mixing_rates
 from voltlake.llm.near_duplicates import near_duplicates
 from voltlake.llm.neighbours import nearest_neighbours
+from voltlake.llm.personal_data import find_personal_data, train_personal_data
 from voltlake.llm.pieces import encode_pieces, read_model
 from voltlake.llm.repetition import repetition_rules
 from voltlake.llm.sharding import reshard
@@ -84,3 +85,9 @@ def run_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: four-word shingles, similarity 0.85."""
     return near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by patterns and a tagger trained on them."""
+    docs = _table(spark, data_dir, "documents")
+    return find_personal_data(docs, train_personal_data(docs))
