@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.llm.katz import score_texts, train_katz
 from voltlake.llm.language import identify_language, train_language_model
 from voltlake.llm.mixing import domain_posteriors, mixing_rates
 from voltlake.llm.near_duplicates import near_duplicates
@@ -91,3 +92,10 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, by patterns and a tagger trained on them."""
     docs = _table(spark, data_dir, "documents")
     return find_personal_data(docs, train_personal_data(docs))
+
+
+def run_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document under a model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    found = score_texts(docs, train_katz(docs.where(_remainder(5) != 1)))
+    return found.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.arrow import map_texts
-from voltlake.llm.words import distinct_per_text, letter_word_features
+from voltlake.llm.words import distinct_per_text, letter_word_features, text_slices
 
 TOXICITY_SCHEMA = "doc_id long, toxic boolean, severity double, grade int, n_markers long"
 
@@ -107,28 +107,52 @@ def train_severity(
     return SeverityModel(chosen, np.maximum(weights, 0), thresholds)
 
 
-def toxicity_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Expected severity, most likely-exceeded grade and toxic flag of every whole text.
-
-    ``grade`` counts the thresholds passed with a chance of one half or more and
-    ``toxic`` means grade 1 or more.  NULL and empty texts have none of the features
-    and get the lowest severity.
-    """
+def _scorer(model: SeverityModel):
+    """A function from texts to P(grade > k) for every threshold, and their marker counts."""
     features, weights, thresholds = model.features, model.weights, model.thresholds
     bits = np.uint64((1 << 20) - 1)
     maybe = np.zeros(1 << 20, dtype=bool)
     maybe[(features & bits).astype(np.int64)] = True
 
-    def work(ids, data, offsets):
+    def score(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n_texts = len(offsets) - 1
         text, hashes, _ = letter_word_features(data, offsets)
         near = maybe[(hashes & bits).astype(np.int64)]
         text, hashes = distinct_per_text(text[near], hashes[near])
         at = np.searchsorted(features, hashes).clip(0, max(len(features) - 1, 0))
         found = features[at] == hashes if len(features) else np.zeros(len(hashes), bool)
-        score = np.bincount(text[found], weights=weights[at[found]], minlength=n_texts)
-        above = 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -50, 50)))
+        total = np.bincount(text[found], weights=weights[at[found]], minlength=n_texts)
+        above = 1 / (1 + np.exp(-np.clip(total[:, None] - thresholds, -50, 50)))
+        return above, np.bincount(text[found], minlength=n_texts).astype(np.int64)
+
+    return score
+
+
+def toxicity_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """Expected severity, grade and toxic flag of every whole text.
+
+    ``grade`` counts the thresholds passed with a chance of one half or more and
+    ``toxic`` means grade 1 or more.  NULL and empty texts have none of the features
+    and get the lowest severity.
+    """
+    score = _scorer(model)
+
+    def work(ids, data, offsets):
+        above, markers = score(data, offsets)
         grade = (above >= 0.5).sum(1)
-        return {"doc_id": ids[0], "toxic": grade > 0, "severity": above.sum(1), "grade": grade.astype(np.int32), "n_markers": np.bincount(text[found], minlength=n_texts).astype(np.int64)}
+        return {"doc_id": ids[0], "toxic": grade > 0, "severity": above.sum(1), "grade": grade.astype(np.int32), "n_markers": markers}
 
     return map_texts(docs, work, TOXICITY_SCHEMA)
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows whose text isn't toxic, with all their columns, in one pass."""
+    score, place = _scorer(model), docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            keep = [score(data, offsets)[0][:, 0] < 0.5 for _, _, data, offsets in text_slices(batch.column(place))]
+            if keep:
+                yield batch.filter(pa.array(np.concatenate(keep)))
+
+    return docs.mapInArrow(run, docs.schema)
