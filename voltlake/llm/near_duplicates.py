@@ -9,6 +9,8 @@ full, in blocks, without listing the pairs of a group.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,8 +24,8 @@ from voltlake.session import shared_dir
 
 #: Counters of the shared frequency table, and counters in one row of it.
 COUNTERS, PER_ROW = 1 << 20, 1 << 14
-#: The most prefix members that a document may ask partners to share.
-MOST_MATCHES = 4
+#: How many prefix members a document may ask partners to share.
+MATCHES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
 #: Documents in a block, and shingles that a block may hold on average.
 BLOCK_DOCS, BLOCK_SHINGLES = 128, 1 << 18
 
@@ -44,8 +46,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return distinct_per_text(np.concatenate([text, short]), np.concatenate([hashes, mix(whole)]))
 
 
+def set_ids(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """A 64-bit id per text that is equal for equal sets."""
+    cuts = np.searchsorted(text, np.arange(n_texts + 1))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
+    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.diff(cuts).astype(np.uint64)).view(np.int64)
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size and two fingerprints, and rows of the frequency table."""
+    """Per document its set's size and id, and rows of the frequency table."""
     narrow = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def run(batches):
@@ -54,17 +63,15 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
             for start, end, data, offsets in text_slices(batch.column(1)):
                 text, hashes = shingle_sets(data, offsets, words)
                 table += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
-                cuts = np.searchsorted(text, np.arange(len(offsets)))
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(h)]) for h in (hashes, mix(hashes))]
-                prints = [(s[cuts[1:]] - s[cuts[:-1]]).view(np.int64) for s in sums]
+                sizes = np.bincount(text, minlength=end - start)
                 none = pa.nulls(end - start, pa.binary())
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(start, end - start), "n": pa.array(np.diff(cuts)), "a": pa.array(prints[0]), "b": pa.array(prints[1]), "counts": none})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(start, end - start), "n": pa.array(sizes), "set": pa.array(set_ids(text, hashes, end - start)), "counts": none})
         rows = np.flatnonzero(table.reshape(-1, PER_ROW).any(1))
-        packed = [table[r * PER_ROW : (r + 1) * PER_ROW].tobytes() for r in rows]
+        packed = [zlib.compress(table[r * PER_ROW : (r + 1) * PER_ROW].tobytes(), 1) for r in rows]
         empty = pa.nulls(len(rows), pa.int64())
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(rows, pa.int64()), "n": empty, "a": empty, "b": empty, "counts": pa.array(packed, pa.binary())})
+        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(rows, pa.int64()), "n": empty, "set": empty, "counts": pa.array(packed, pa.binary())})
 
-    return narrow.mapInArrow(run, "doc_id long, n long, a long, b long, counts binary")
+    return narrow.mapInArrow(run, "doc_id long, n long, set long, counts binary")
 
 
 def _frequency_levels(summaries: DataFrame) -> np.ndarray:
@@ -79,7 +86,7 @@ def _frequency_levels(summaries: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for pdf in batches:
             for row, counts in zip(pdf["doc_id"], pdf["counts"]):
-                total[row] = total.get(row, 0) + np.frombuffer(counts, dtype=np.int32).astype(np.int64)
+                total[row] = total.get(row, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.int32).astype(np.int64)
         yield pd.DataFrame({"doc_id": pd.Series(list(total), dtype="int64"), "counts": pd.Series([t.tobytes() for t in total.values()], dtype="object")})
 
     rows = summaries.where("counts is not null").select("doc_id", "counts").repartition(COUNTERS // PER_ROW, "doc_id")
@@ -92,10 +99,11 @@ def _frequency_levels(summaries: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """One row per prefix member: doc_id, member, and the matches that the document asks."""
+    """One row per prefix member: set, member, and the matches that the set asks."""
 
     def work(ids, data, offsets):
         text, hashes = shingle_sets(data, offsets, words)
+        own = set_ids(text, hashes, len(offsets) - 1)
         level = levels[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
         order = np.lexsort((hashes, level, text))
         text, hashes, level = text[order], hashes[order], level[order]
@@ -105,7 +113,7 @@ def _prefixes(docs: DataFrame, levels: np.ndarray, words: int, percent: int) ->
         least = -(-percent * sizes // 100)
         frequency = np.concatenate([[0.0], np.cumsum(2.0 ** level)])
         best, ask = np.full(len(sizes), np.inf), np.ones(len(sizes), dtype=np.int64)
-        for matches in range(1, MOST_MATCHES + 1):
+        for matches in MATCHES:
             length = np.minimum(sizes - least + matches, sizes)
             lists = frequency[first[:-1] + length] - frequency[first[:-1]]
             # Reading the lists, and comparing those met in ``matches`` of them.
@@ -115,9 +123,61 @@ def _prefixes(docs: DataFrame, levels: np.ndarray, words: int, percent: int) ->
         length = np.minimum(sizes - least + ask, sizes)
         inside = np.arange(len(text)) - first[text] < length[text]
         owner = text[inside]
-        return {"doc_id": ids[0].take(pa.array(owner)), "member": hashes[inside].view(np.int64), "ask": ask[owner].astype(np.int32)}
+        return {"set": own[owner], "member": hashes[inside].view(np.int64), "ask": ask[owner].astype(np.int32)}
+
+    return map_texts(docs, work, "set long, member long, ask int")
+
+
+def _shared_members(members: DataFrame, partitions: int) -> DataFrame:
+    """Members that two or more sets have in their prefixes, with how many do.
+
+    Equal sets count once.  All other members can't make a candidate and end here; a
+    task holds the members of its partition, of which there are as many as the data need.
+    """
+
+    def run(batches):
+        tables = [pa.Table.from_batches([batch]) for batch in batches]
+        if not tables:
+            return
+        own, member, ask = (c.to_numpy() for c in pa.concat_tables(tables).columns)
+        order = np.lexsort((own, member))
+        own, member, ask = own[order], member[order], ask[order]
+        new = np.append(True, (own[1:] != own[:-1]) | (member[1:] != member[:-1]))[: len(own)]
+        own, member, ask = own[new], member[new], ask[new]
+        _, which, often = np.unique(member, return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(often[which] > 1)
+        for at in range(0, len(kept), 100_000):
+            k = kept[at : at + 100_000]
+            yield pa.RecordBatch.from_pydict({"set": own[k], "member": member[k], "ask": ask[k], "often": often[which[k]]})
+
+    return members.repartition(partitions, "member").mapInArrow(run, "set long, member long, ask int, often long")
+
+
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``, and a few others.
+
+    It goes by a table of bits of fixed size, so most texts needn't move for the join that
+    picks out the right ones.
+    """
+    bits = 1 << 23
+
+    def mark(batches):
+        table = np.zeros(bits, dtype=bool)
+        for pdf in batches:
+            table[pdf["place"]] = True
+        yield pd.DataFrame({"bits": [zlib.compress(np.packbits(table).tobytes(), 1)]})
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    table = np.zeros(bits // 8, dtype=np.uint8)
+    for row in ids.select(place.alias("place")).mapInPandas(mark, "bits binary").toLocalIterator():
+        table |= np.frombuffer(zlib.decompress(row["bits"]), dtype=np.uint8)
+    marked = np.unpackbits(table).astype(bool)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(marked[batch.column(2).to_numpy()]))
 
-    return map_texts(docs, work, "doc_id long, member long, ask int")
+    return texts.withColumn("place", place).mapInArrow(keep, "doc_id long, text string, place long").drop("place")
 
 
 def compare_block(data: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, same: bool, words: int, percent: int) -> np.ndarray:
@@ -161,20 +221,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared_dir(spark)
     summaries = _summaries(docs, words).checkpoint()
     levels = _frequency_levels(summaries)
-    own = summaries.where("counts is null").select("doc_id", "n", "a", "b")
-    sets = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    # Members that a second set has too; all other members can't make a candidate.
-    members = _prefixes(docs, levels, words, percent).join(sets.select(F.col("first").alias("doc_id"), "copies", F.col("n").alias("size")), "doc_id")
-    often = members.groupBy("member").agg(F.count("*").alias("often"), F.min("ask").alias("least")).where("often > 1")
-    held = members.join(often, "member").where("size > 0").checkpoint()
-    home = held.groupBy("doc_id").agg(F.max(F.struct("often", "member")).alias("home"), F.first("ask").alias("ask"))
-    placed = held.select("doc_id", "member", "size", "copies").join(home, "doc_id").checkpoint()
+    own = summaries.where("counts is null").select("doc_id", "n", "set")
+    sets = own.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n").alias("size")).checkpoint()
+    # A fifth of all members or so are in a prefix; a task gets about a million.
+    partitions = max(8, int((sets.agg(F.sum("size")).first()[0] or 0) * (100 - percent) / 1e8))
+    held = _shared_members(_prefixes(docs, levels, words, percent), partitions).checkpoint()
+    home = held.groupBy("set").agg(F.max(F.struct("often", "member")).alias("home"))
+    placed = held.select("set", "member", "ask").join(home, "set").checkpoint()
     homes = placed.groupBy("member", "home").agg(F.min("ask").alias("least"))
     visits = (
         placed.withColumnRenamed("home", "own").join(homes, "member").where("home >= own")
-        .groupBy("doc_id", "home", "own", "size", "copies", "ask").agg(F.count("*").alias("shared"), F.min("least").alias("least"))
+        .groupBy("set", "home", "own", "ask").agg(F.count("*").alias("shared"), F.min("least").alias("least"))
         .where(F.col("shared") >= F.least("ask", "least"))
-        .select("doc_id", F.col("home.member").alias("group"), (F.col("home") == F.col("own")).alias("resident"), "size", "copies")
+        .select("set", F.col("home.member").alias("group"), (F.col("home") == F.col("own")).alias("resident"))
+        .join(sets, "set").select(F.col("first").alias("doc_id"), "group", "resident", "size", "copies")
     ).checkpoint()
     sums = visits.groupBy("group").agg(F.count("*").alias("docs"), F.count_if("resident").alias("residents"), F.sum("size").alias("shingles")).where("docs > 1 and residents > 0")
     sums = sums.select("group", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
@@ -186,7 +246,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("doc_id", "group", "resident", "copies", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    work = dealt.join(texts, "doc_id")
+    work = dealt.join(_likely(texts, visits), "doc_id")
 
     def compare(batches):
         """Rows come sorted by block pair; the last, maybe unfinished one is carried on."""
@@ -232,9 +292,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = (
         sets.join(links.withColumnRenamed("doc_id", "first"), "first", "left")
         .join(roots.select(F.col("id").alias("first"), "component"), "first", "left")
-        .select("n", "a", "b", F.coalesce("component", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("set", F.coalesce("component", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return own.join(classes, ["n", "a", "b"], "left").select(
+    # Texts without words share the empty set, which links to nothing.
+    return own.join(classes, "set", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
