@@ -43,12 +43,19 @@ def test_approx_percentile_within_rank_error(spark):
     assert p in values and below <= 0.96 and at_most >= 0.94
 
 
-def test_exact_percentile_narrows_large_inputs(spark, monkeypatch):
-    from voltlake.functions import percentile as pct
-
-    monkeypatch.setattr(pct, "MAX_BRACKET_ROWS", 0.001)
-    rnd = random.Random(11)
-    values = [rnd.random() * 1000 for _ in range(50000)] + [500.0] * 5000
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    for q in (0.5, 0.95, 0.999):
-        assert pct.exact_percentile(df, "x", q) == _brute(values, q)
+def test_exact_percentile_on_very_wide_and_equal_values(spark):
+    import math
+
+    from voltlake.functions.percentile import exact_percentile
+
+    # Made-up values: huge, tiny, infinite, repeated and neighbouring ones.
+    for values in (
+        [1e300, -1e300, 1e-300, 0.0, 5.0, 5.0, math.nextafter(5.0, 6.0), 1e12, 1e12 + 1],
+        [math.inf, -math.inf, 3.0, 4.0],
+        [7.0] * 50,
+        [float(x) for x in range(5000)],
+    ):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        for q in (0.01, 0.5, 0.95, 1.0):
+            rank = max(1, math.ceil(q * len(values) - 1e-9))
+            assert exact_percentile(df, "v", q) == sorted(values)[rank - 1], (values[:4], q)

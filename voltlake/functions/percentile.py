@@ -2,11 +2,9 @@
 
 ``exact_percentile`` returns the discrete percentile: the smallest value ``v``
 such that at least a fraction ``q`` of the values are at most ``v``.  It never
-collects or sorts the column: an approximate sketch first brackets the answer
-between two values whose ranks straddle the target, then only the distinct
-values inside that narrow bracket are counted and ordered.  Very large inputs
-are narrowed bracket by bracket first, so the ordered pass stays small however
-large the table is, and a value repeated a billion times is one histogram row.
+sorts or collects the column.  Each pass counts the values in a few thousand
+ranges and goes on inside the one that holds the answer, until that range is a
+single value.  A pass is one small aggregate, whatever the size of the table.
 
 ``approx_percentile`` is Spark's one-pass Greenwald-Khanna sketch; it returns
 a value that occurs in the data with a rank error of at most ``1 / accuracy``.
@@ -16,17 +14,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import clean
 
 DEFAULT_ACCURACY = 10_000
-BRACKET_ACCURACY = 100_000
-# Most distinct values the final ordered pass may see in one task.
-MAX_BRACKET_ROWS = 5_000_000
-# Each pass shrinks the candidates about 10^4-fold; a few passes cover any table.
-MAX_NARROWING_PASSES = 6
+# Value ranges per counting pass, and the width beyond which they grow with the value.
+RANGES = 4096
+WIDE = 1e6
 
 
 def approx_percentile(
@@ -50,87 +46,45 @@ def target_rank(n: int, q: float) -> int:
     return max(1, math.ceil(q * n - 1e-9))
 
 
-def _sketch(values: DataFrame, t: float, with_count: bool):
-    eps = 3.0 / BRACKET_ACCURACY
-    lo_t, hi_t = max(t - eps, 0.0), min(t + eps, 1.0)
-    aggs = [F.percentile_approx("v", [max(lo_t, 1e-12), hi_t], BRACKET_ACCURACY).alias("b")]
-    if with_count:
-        aggs.append(F.count("*").alias("n"))
-    row = values.agg(*aggs).first()
-    bounds = row["b"] or [None, None]
-    lo = bounds[0] if lo_t > 0.0 else None
-    hi = bounds[1] if hi_t < 1.0 else None
-    return lo, hi, (row["n"] if with_count else None)
-
-
-def _in(values: DataFrame, lo, hi) -> DataFrame:
-    out = values
-    if lo is not None:
-        out = out.where(F.col("v") >= F.lit(lo))
-    if hi is not None:
-        out = out.where(F.col("v") <= F.lit(hi))
-    return out
-
-
-def _first_reaching(values: DataFrame, lo, hi, offset: int, r: int) -> float | None:
-    """Smallest v in [lo, hi] whose running count, plus everything below, reaches r.
-
-    Values below ``lo`` collapse into one NULL key (combined map-side), values
-    above ``hi`` are dropped, the rest are counted per distinct value; the
-    NULL row sorts first, so the running sum starts from it.
-    """
-    kept = values if hi is None else values.where(F.col("v") <= F.lit(hi))
-    key = F.col("v") if lo is None else F.when(F.col("v") >= F.lit(lo), F.col("v"))
-    hist = kept.groupBy(key.alias("v")).agg(F.count("*").alias("c"))
-    w = Window.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = (
-        hist.withColumn("cum", F.sum("c").over(w) + F.lit(offset))
-        .where(F.col("v").isNotNull() & (F.col("cum") >= F.lit(r)))
-        .agg(F.min("v").alias("p"))
-        .first()
-    )
-    return None if row is None else row["p"]
+def _scaled(v: F.Column) -> F.Column:
+    return F.signum(v) * F.log1p(F.abs(v))
 
 
 def exact_percentile(df: DataFrame, column: str, q: float = 0.95) -> float | None:
     """Exact discrete percentile of the non-null, non-NaN values of a column.
 
-    The sketch's rank error bounds the bracket to about ``8 m / accuracy``
-    of the ``m`` candidate rows.  While that bound exceeds
-    ``MAX_BRACKET_ROWS``, the candidates are narrowed to the bracket (one
-    counting pass) and sketched again, so the final ordered pass over the
-    bracket's distinct values never outgrows one task, at any table size.
+    Infinite values count as the smallest or largest.  Three or four passes settle
+    measures of ordinary spread.
     """
     if not 0.0 < q <= 1.0:
         raise ValueError("q must lie in (0, 1]")
-    values = df.select(clean(column).alias("v")).where(F.col("v").isNotNull())
-    lo, hi, n = _sketch(values, q, with_count=True)
+    v = F.col("v")
+    values = df.select(clean(column).cast("double").alias("v")).where(v.isNotNull())
+    finite = F.abs(v) != F.lit(math.inf)
+    ends = values.agg(F.count("*"), F.min(F.when(finite, v)), F.max(F.when(finite, v)), F.count_if(v == -math.inf), F.count_if(finite)).first()
+    n, lo, hi, below, inside = ends
     if n == 0:
         return None
     r = target_rank(n, q)
-    candidates, offset, m = values, 0, n
-    for _ in range(MAX_NARROWING_PASSES):
-        if m * 8 <= MAX_BRACKET_ROWS * BRACKET_ACCURACY or lo is None or hi is None:
-            break
-        counts = candidates.agg(
-            F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-            F.count_if(F.col("v").between(F.lit(lo), F.lit(hi))).alias("inside"),
-        ).first()
-        holds = offset + counts["below"] < r <= offset + counts["below"] + counts["inside"]
-        if not holds or counts["inside"] >= m:
-            break
-        offset += counts["below"]
-        candidates, m = _in(candidates, lo, hi), counts["inside"]
-        lo, hi, _ = _sketch(candidates, (r - offset) / m, with_count=False)
-    p = _first_reaching(candidates, lo, hi, offset, r)
-    if p is not None and (lo is None or p > lo or offset + _below(candidates, lo) < r):
-        return p
-    # The sketch bound did not hold: count every candidate value instead.
-    return _first_reaching(candidates, None, None, offset, r)
-
-
-def _below(values: DataFrame, lo: float) -> int:
-    return values.where(F.col("v") < F.lit(lo)).count()
+    if r <= below:
+        return -math.inf
+    if r > below + inside:
+        return math.inf
+    while lo < hi:
+        scale = _scaled if hi - lo > WIDE and math.log1p(abs(hi)) * (hi > 0 or -1) != math.log1p(abs(lo)) * (lo > 0 or -1) else lambda x: x
+        start, end = scale(F.lit(lo)), scale(F.lit(hi))
+        # Halved, so that the width of the widest range stays finite.
+        place = F.floor((scale(v) / 2 - start / 2) / (end / 2 - start / 2) * RANGES)
+        counted = (
+            values.where(v.between(lo, hi)).groupBy(F.least(place, F.lit(RANGES - 1)).alias("place"))
+            .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        )
+        for row in sorted(counted.collect()):
+            if below + row["n"] >= r:
+                lo, hi = row["lo"], row["hi"]
+                break
+            below += row["n"]
+    return lo
 
 
 def percentile(df: DataFrame, column: str, q: float = 0.95, exact: bool = True):

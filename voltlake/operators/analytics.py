@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import clean, round_half_away
-from voltlake.functions.percentile import percentile
+from voltlake.functions.percentile import DEFAULT_ACCURACY, percentile
 from voltlake.operators.sessions import charging_session_starts
+from voltlake.operators.warehouse import vehicle_attributes
 
 DEFAULT_INTERVAL_SECONDS = 300
 
@@ -138,12 +139,13 @@ def charge_starts_by_vehicle(fact: DataFrame) -> DataFrame:
 
 def temperature_profile(fact: DataFrame, column: str = "battery_temperature", exact: bool = True) -> DataFrame:
     """One row: min, mean, 95th percentile and max of a reading column, unrounded."""
-    p = percentile(fact, column, 0.95, exact)
     v = clean(column)
+    # The approximate form is part of the same pass over the readings.
+    p = F.lit(percentile(fact, column, 0.95)) if exact else F.percentile_approx(v, 0.95, DEFAULT_ACCURACY)
     return fact.agg(
         F.min(v).alias("min_value"),
         F.avg(v).alias("mean_value"),
-        F.lit(p).cast("double").alias("p95_value"),
+        p.cast("double").alias("p95_value"),
         F.max(v).alias("max_value"),
     )
 
@@ -178,3 +180,22 @@ def daily_energy_by_region(
         round_half_away(F.sum("charged") * F.lit(h), 2).alias("energy_charged_kwh"),
     )
     return out.orderBy(F.col("region").asc_nulls_last(), "event_date")
+
+
+def efficiency_vs_peers(fact: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Driving energy per 100 km of each vehicle, against the median of its model.
+
+    Only readings with a speed above zero and a known power count.  The median is over
+    vehicles, one value each, and is one that occurs.
+    """
+    h, speed, power = interval_hours(interval_seconds), clean("speed"), clean("power_consumption")
+    driven = (
+        fact.where(F.col("vehicle_id").isNotNull() & (speed > 0) & power.isNotNull()).groupBy("vehicle_id")
+        .agg((F.sum(speed) * h).alias("distance_km"), (F.sum(F.greatest(power, F.lit(0.0))) * h).alias("energy_kwh"))
+        .select("vehicle_id", vehicle_attributes(F.col("vehicle_id"))[0], "distance_km", "energy_kwh", (100 * F.col("energy_kwh") / F.col("distance_km")).alias("kwh_per_100km"))
+    )
+    medians = driven.where("model is not null").groupBy("model").agg(F.expr("percentile_disc(0.5) within group (order by kwh_per_100km)").alias("model_median"))
+    return driven.join(medians, "model", "left").select(
+        "vehicle_id", "model", "distance_km", "energy_kwh", "kwh_per_100km", "model_median",
+        F.when(F.col("model_median") != 0, F.col("kwh_per_100km") / F.col("model_median")).alias("ratio"),
+    )

@@ -31,10 +31,13 @@ def fact_telemetry(raw: DataFrame) -> DataFrame:
 
 def vehicle_attributes(vehicle_id: F.Column) -> list[F.Column]:
     """Dimension attributes derived from the trailing number of an id."""
-    digits = F.regexp_extract(vehicle_id, TRAILING_DIGITS, 1)
-    n = F.when(digits != "", digits.try_cast("decimal(38,0)"))
-    i = (n % 4).cast("int")
-    year = (F.lit(FIRST_MODEL_YEAR) + n % 6).cast("long")
+    found = F.regexp_extract(vehicle_id, TRAILING_DIGITS, 1)
+    digits = F.when(found != "", found)
+    # Remainders come from the digits, so the number may have any length: by 4 from the
+    # last two, by 3 from the digit sum, and by 6 from those by 2 and 3.
+    i = F.right(digits, F.lit(2)).cast("int") % 4
+    by_3 = (F.length(F.translate(digits, "0235689", "")) + 2 * F.length(F.translate(digits, "0134679", ""))) % 3
+    year = (F.lit(FIRST_MODEL_YEAR) + (3 * (i % 2) + 4 * by_3) % 6).cast("long")
 
     def pick(values):
         return F.get(F.array(*[F.lit(v) for v in values]), i)

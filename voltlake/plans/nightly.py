@@ -8,6 +8,7 @@ first error.  Every write is a Spark action that Catalyst plans end to end.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,9 +58,10 @@ def enrich_day_job(
     made it; the insert takes the fact rows whose lake date is the run day.
     Late readings, whose timestamp falls on an earlier day, land in their own
     day and stay.  The day is emptied first (a write of no rows), then all new
-    rows are written in one pass under this run's ``write_id``, so the fact
-    day is scanned once and a rerun replaces its own late rows instead of
-    adding them again.  Returns the whole table afterwards.
+    rows are written in one pass under this run's ``write_id``, made of the day and
+    ``now``.  Repeating a run with the same ``now``, as after a failure, replaces its own
+    rows; a later run leaves rows of other days as they are, like any insert.
+    Returns the whole table afterwards.
     """
     configure_session(spark)
     day_text = dt.date.fromisoformat(str(run_date)).isoformat()
@@ -69,7 +71,7 @@ def enrich_day_job(
     replace_day(empty, path, day_text, partition=spec.partition, subpartitions=(WRITE_ID,))
     fact = read_table(spark, warehouse, "fact_telemetry", run_date=day_text)
     fresh = enrich_batch(fact, day_text, now, thresholds)
-    replace_writer_batch(fresh, warehouse, "telemetry_enriched", f"nightly-{day_text}")
+    replace_writer_batch(fresh, warehouse, "telemetry_enriched", f"nightly-{day_text}-{re.sub('[^0-9]', '', str(now))}")
     return read_table(spark, warehouse, "telemetry_enriched")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas as S
-from voltlake.operators import analytics, features, health, model, quality, rules, sessions, warehouse
+from voltlake.operators import analytics, curation, features, health, incidents, model, quality, rules, sessions, warehouse
 from voltlake.plans.nightly import retrain_and_score as retrain_and_score_job
 from voltlake.session import configure_session, scratch_path, shared_dir
 from voltlake.sources import lake, messages, tables
@@ -180,6 +180,10 @@ def run_health_score(spark, data_dir):
     return scored.select("vehicle_id", "avg_batt_temp_c", "health_score")
 
 
+def run_efficiency_vs_peers(spark, data_dir):
+    return analytics.efficiency_vs_peers(fact_from(spark, data_dir))
+
+
 # Features
 
 
@@ -315,9 +319,18 @@ def run_failure_windows(spark, data_dir):
     return quality.failure_windows(load(spark, data_dir, "job_runs"))
 
 
+def run_alert_incidents(spark, data_dir, as_of="2026-09-30 12:00:00"):
+    samples, runs, readings = (load(spark, data_dir, t) for t in ("backlog_samples", "job_runs", "telemetry_raw"))
+    return incidents.alert_incidents(samples, runs, readings, as_of)
+
+
 # Lake and warehouse writes
 
 
+def run_curate_lake(spark, data_dir):
+    return curation.curate_lake(load(spark, data_dir, "telemetry_raw"), scratch_path(spark, "lake"))
+
+
 def run_write_lake(spark, data_dir):
     root = scratch_path(spark, "lake")
     lake.write_lake(load(spark, data_dir, "telemetry_raw"), root)

@@ -30,8 +30,9 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the folder the session names in ``spark.checkpoint.dir``.  Only when
-    no folder is named (a local session) is a fresh local one made and set.
+    It is the folder the session names in ``spark.checkpoint.dir``.  Only a local
+    session may leave it out and gets a fresh local one; on a cluster the executors
+    could not see such a folder, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -42,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(local)
     return local

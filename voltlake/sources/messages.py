@@ -3,8 +3,9 @@
 Decoding stays inside the JVM.  Each body is parsed once by Jackson into a
 struct whose twelve reading fields are VARIANTs, so every field keeps its JSON
 type (string, number, boolean, null) and no value is coerced on the way in.
-Wrapping the body in ``[...]`` makes the parser reject anything after the
-object, and a shape check rejects bare scalars and arrays.
+The body is parsed as the first of two array elements, the second being an end
+marker, so anything but white space after the object is noticed, and a shape
+check rejects bare scalars and arrays.
 
 Two policies share that parse:
 
@@ -36,7 +37,7 @@ OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
-_VARIANT_STRUCT = "array<struct<" + ", ".join(f"`{c}`: variant" for c in READING_COLUMNS) + ">>"
+_VARIANT_STRUCT = "array<struct<" + ", ".join(f"`{c}`: variant" for c in READING_COLUMNS) + ", `__end`: boolean>>"
 
 # Writes each timestamp as UTC with microseconds and an explicit offset.
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -44,8 +45,8 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def _variant_fields(text: Column) -> tuple[Column, Column]:
     """(object struct or NULL, True when text is exactly one JSON object)."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _VARIANT_STRUCT, JSON_OPTIONS)
-    single = (F.size(parsed) == 1) & text.rlike(OBJECT_SHAPE)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":true}]')), _VARIANT_STRUCT, JSON_OPTIONS)
+    single = (F.size(parsed) == 2) & F.get(parsed, 1)["__end"] & text.rlike(OBJECT_SHAPE)
     return F.get(parsed, 0), F.coalesce(single, F.lit(False))
 
 
@@ -64,7 +65,7 @@ def _instant(text: Column) -> Column:
 def _decode(df: DataFrame, value: str) -> DataFrame:
     text = _text(F.col(value))
     obj, single = _variant_fields(text)
-    return df.select("*", obj.alias("_obj"), single.alias("_single"))
+    return df.select("*", text.alias("_text"), obj.alias("_obj"), single.alias("_single"))
 
 
 def _typed(obj: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
@@ -72,8 +73,10 @@ def _typed(obj: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
     field = obj[name]
     kind = _kind(field)
     if isinstance(dtype, T.DoubleType):
-        ok = kind.rlike(NUMERIC_TYPES)
-        val = clean(F.when(ok, F.variant_get(field, "$", "double")))
+        number = F.when(kind.rlike(NUMERIC_TYPES), F.variant_get(field, "$", "double"))
+        # The parser also reads infinities, which JSON numbers and NaN don't include.
+        ok = kind.rlike(NUMERIC_TYPES) & (F.abs(number) != float("inf"))
+        val = clean(F.when(ok, number))
     elif isinstance(dtype, T.BooleanType):
         ok = kind == "BOOLEAN"
         val = F.when(ok, F.variant_get(field, "$", "boolean"))
@@ -115,6 +118,13 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
         & (_kind(obj["timestamp"]) == "STRING")
         & _instant(ts_text).isNotNull()
     )
+    # A value that can't be decoded looks absent; only messages with a gap are read again to tell.
+    gap = F.lit(False)
+    for f in READING_FIELDS:
+        gap = gap | obj[f.name].isNull()
+    plain = F.when(gap, F.from_json("_text", "map<string,string>", JSON_OPTIONS))
+    failed = F.exists(F.array(*[obj[f.name].isNull() & F.try_element_at(plain, F.lit(f.name)).isNotNull() for f in READING_FIELDS]), lambda x: x)
+    keep = keep & ~F.coalesce(gap & failed, F.lit(False))
     return decoded.where(F.coalesce(keep, F.lit(False))).select(*cols)
 
 
@@ -139,9 +149,11 @@ def encode_messages(df: DataFrame, limit: int | None = None) -> DataFrame:
     ``limit`` the first ``limit`` readings by vehicle and time are kept, a
     top-k that Spark runs as a per-partition heap, not a full sort.
     """
-    utc_wall = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")
-    )
+    if limit is not None:
+        df = df.orderBy(F.col("vehicle_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()).limit(int(limit))
+    # UTC wall time counted from the epoch, so no session time zone plays a part.
+    seconds = (F.unix_micros("timestamp").cast("decimal(24,0)") / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)")
+    utc_wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     ts_text = F.concat(F.date_format(utc_wall, ISO_UTC_FORMAT), F.lit("+00:00"))
     fields = []
     for f in READING_FIELDS:
@@ -152,13 +164,8 @@ def encode_messages(df: DataFrame, limit: int | None = None) -> DataFrame:
         else:
             fields.append(F.col(f.name).cast(f.dataType).alias(f.name))
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    out = df.select(
+    return df.select(
         F.col("vehicle_id").cast("string").alias("vehicle_id"),
         F.col("timestamp").cast("timestamp").alias("timestamp"),
         body.alias("value"),
     )
-    if limit is not None:
-        out = out.orderBy(F.col("vehicle_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()).limit(
-            int(limit)
-        )
-    return out

@@ -171,7 +171,8 @@ def replace_day(
     rows = df
     if partition in df.columns:
         rows = df.where(F.col(partition) == date_literal(day)).drop(partition)
-    writer = rows.write.mode("overwrite")
+    # Static: the day's old rows go even where the new ones leave a sub-directory out.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if subpartitions:
         writer = writer.partitionBy(*subpartitions)
     writer.parquet(f"{path.rstrip('/')}/{partition}={day}")
@@ -183,13 +184,17 @@ def replace_writer_batch(df: DataFrame, warehouse: str, name: str, write_id: str
 
     Dynamic partition overwrite replaces only the (day, write_id)
     directories present in ``df``, so running the same batch again is
-    idempotent and other batches and writers are untouched.
+    idempotent and other batches and writers are untouched.  Rows are grouped by day and
+    sorted by vehicle first, so a batch adds few files to a day and a vehicle filter
+    can skip parts of them.
     """
     spec = TABLES[name]
     if not spec.multi_writer:
         raise ValueError(f"table {name} has one writer")
     (
         to_storage(df, spec, write_id)
+        .repartitionByRange(spec.partition, "vehicle_id")
+        .sortWithinPartitions(spec.partition, "vehicle_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*spec.partition_columns)
@@ -219,6 +224,7 @@ def write_table(df: DataFrame, warehouse: str, name: str) -> str:
             out.repartitionByRange(spec.partition, "vehicle_id", "timestamp")
             .sortWithinPartitions(spec.partition, "vehicle_id", "timestamp")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy(*spec.partition_columns)
             .parquet(path)
         )

@@ -6,13 +6,13 @@ days-late message is appended like any other.
 
 Writes go through ``foreachBatch``: each micro-batch replaces its own
 ``write_id`` directories in the target table (dynamic partition overwrite),
-named from the checkpoint and the batch id.  A batch replayed after a crash
+named by the query's persistent id and the batch id.  A batch replayed after a crash
 therefore replaces what its first attempt wrote rather than adding to it, and
 the nightly batch writer can share the same table.  Progress lives in the
 checkpoint folder, which must be on shared storage.
 
 The two alert streams keep no state in the state store: each micro-batch
-lands its partial aggregates under the checkpoint and recomputes only the
+lands its partial aggregates beside the alert table and recomputes only the
 days it touched, so no late sample or run is ever dropped and the work per
 trigger stays bounded however long the stream runs.
 """
@@ -20,7 +20,7 @@ trigger stays bounded however long the stream runs.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +65,14 @@ def read_messages(
     return stream.select(F.col(body).alias("value"), F.col(published).alias("publish_time"))
 
 
-def _writer_tag(checkpoint: str) -> str:
-    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:10]
+def _writer(batch: DataFrame, batch_id: int) -> str:
+    """Name of what one micro-batch writes.
+
+    Spark keeps the query's id in its checkpoint: a restart goes on under the same
+    name, and a query with a fresh checkpoint never replaces an earlier one's rows.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}-{batch_id:010d}"
 
 
 def start_batches(df: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str | None, mode: str = "append"):
@@ -105,10 +111,9 @@ def stream_enrich(
     """
     spark = messages.sparkSession
     _require_table(spark, warehouse, "telemetry_enriched")
-    tag = _writer_tag(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_enriched", f"stream-{tag}-{batch_id:010d}")
+        replace_writer_batch(batch, warehouse, "telemetry_enriched", _writer(batch, batch_id))
 
     return start_batches(enriched_stream(messages, thresholds), sink, checkpoint, trigger, name)
 
@@ -128,10 +133,9 @@ def stream_land_raw(
     """Land every decodable message into ``telemetry_stream``, partitioned by reading day."""
     spark = messages.sparkSession
     provision_table(spark, warehouse, "telemetry_stream")
-    tag = _writer_tag(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_stream", f"stream-{tag}-{batch_id:010d}")
+        replace_writer_batch(batch, warehouse, "telemetry_stream", _writer(batch, batch_id))
 
     return start_batches(landed_stream(messages), sink, checkpoint, trigger, name)
 
@@ -180,7 +184,12 @@ def _replace_days(alerts: DataFrame, output: str, days: list, ts: str) -> None:
         dated.unpersist()
 
 
-def _land_partials(partials: DataFrame, path: str, batch_id: int, ts: str) -> list:
+def _partials(output: str) -> str:
+    """Partial aggregates of an alert table; readers of the table skip the folder."""
+    return f"{output.rstrip('/')}/_partials"
+
+
+def _land_partials(partials: DataFrame, path: str, batch_id: str, ts: str) -> list:
     """Write one batch's partial aggregates under (day, batch); return the days it touched."""
     dated = partials.withColumn(ALERT_DAY, F.to_date(F.col(ts))).withColumn("batch", F.lit(batch_id))
     dated = dated.persist()
@@ -200,7 +209,9 @@ def read_alerts(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """An alert table written by the alert streams, without its day directories."""
     try:
         return spark.read.schema(f"{schema}, {ALERT_DAY} date").parquet(output).drop(ALERT_DAY)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -223,23 +234,25 @@ def sustained_threshold_stream(
     """The backlog alert run continuously over samples as they arrive, late ones included.
 
     Stateless and incremental: each micro-batch lands its per-period sums and
-    counts under ``<checkpoint>/partials`` (one directory per day and batch,
+    counts under ``<output>/_partials`` (one directory per day and batch,
     replaced if the batch is replayed), then recomputes the alerts of only the
-    days it touched, plus the next day (a run can cross midnight), from the
-    partials of those days and the day before, and rewrites just those day
-    directories of ``output``.  No sample is ever dropped for lateness, no
+    days it touched and the following ones that a run of ``duration`` can reach,
+    from the partials of those days and as many before, and rewrites just those day
+    directories of ``output``.  A query with a fresh checkpoint adds its samples to those
+    of earlier ones; to read a source anew from the start, give it a new ``output``.  No sample is ever dropped for lateness, no
     state grows in the state store, and a restart neither repeats nor loses
     an alert.
     """
-    partials_path = f"{checkpoint.rstrip('/')}/partials"
+    partials_path = _partials(output)
     spark = samples.sparkSession
+    reach = range(math.ceil(duration_seconds(duration) / 86_400) + 1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = _land_partials(period_means(batch, key, ts, value, period), partials_path, batch_id, "period_start")
+        touched = _land_partials(period_means(batch, key, ts, value, period), partials_path, _writer(batch, batch_id), "period_start")
         if not touched:
             return
-        days = set(touched) | {d + dt.timedelta(days=1) for d in touched}
-        needed = days | {d - dt.timedelta(days=1) for d in days}
+        days = {d + dt.timedelta(days=k) for d in touched for k in reach}
+        needed = {d - dt.timedelta(days=k) for d in days for k in reach}
         stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(needed)))
         means = stored.groupBy(key, "period_start").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
         _replace_days(sustained_from_means(means, key, threshold, period, duration), output, list(days), "period_start")
@@ -260,21 +273,21 @@ def failure_windows_stream(
     """Failed runs per job and tumbling window over the run log as a stream.
 
     Like the backlog alert: each micro-batch lands its per-window failure
-    counts under ``<checkpoint>/partials``, then recounts only the days it
+    counts under ``<output>/_partials``, then recounts only the days it
     touched and rewrites those day directories of ``output``, so a late run
     is still counted in its window and nothing is kept in the state store.
     Windows are aligned to the epoch and divide a day, so none crosses
     midnight.
     """
     period_s = int(duration_seconds(period))
-    partials_path = f"{checkpoint.rstrip('/')}/partials"
+    partials_path = _partials(output)
     spark = runs.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = quality.failure_windows(batch, key, ts, period, failed_state).select(
             "job_name", "window_start", "failures"
         )
-        touched = _land_partials(counts, partials_path, batch_id, "window_start")
+        touched = _land_partials(counts, partials_path, _writer(batch, batch_id), "window_start")
         if not touched:
             return
         stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(touched)))
