@@ -71,6 +71,16 @@ def training_rows(features: DataFrame, eval_fraction: float = 0.2) -> tuple[Data
     return rows, weights
 
 
+def fit_classifier(
+    rows: DataFrame,
+    feature_cols: list[str] | None = None,
+    max_iter: int = DEFAULT_MAX_ITER,
+    reg_param: float = DEFAULT_REG_PARAM,
+) -> PipelineModel:
+    """Fit the logistic classifier on feature rows with a ``label`` (0 or 1) and a ``weight``."""
+    return Pipeline(stages=_stages(list(feature_cols or MODEL_FEATURES), max_iter, reg_param)).fit(rows)
+
+
 def train_anomaly_model(
     features: DataFrame,
     path: str | None = None,
@@ -84,11 +94,10 @@ def train_anomaly_model(
     Raises ``ValueError`` when the training rows hold a single class, since
     such a model cannot separate anything.
     """
-    cols = list(feature_cols or MODEL_FEATURES)
     train, weights = training_rows(features, eval_fraction)
     if len(weights) < 2:
         raise ValueError("training rows hold fewer than two label values")
-    model = Pipeline(stages=_stages(cols, max_iter, reg_param)).fit(train)
+    model = fit_classifier(train, feature_cols, max_iter, reg_param)
     if path is not None:
         model.write().overwrite().save(path)
     return model
@@ -128,7 +137,8 @@ def predict(model: PipelineModel, features: DataFrame, cutoff: float = CUTOFF) -
     )
 
 
-def _true_probability(probs: F.Column) -> F.Column:
+def true_probability(probs: F.Column) -> F.Column:
+    """The probability of an anomaly from the per-class probabilities of ``predict``."""
     return F.get(F.filter(probs, lambda p: p["label"]), 0)["prob"]
 
 
@@ -170,7 +180,7 @@ def rank_anomalies(model: PipelineModel, features: DataFrame, k: int = 20) -> Da
         "vehicle_id",
         "event_date",
         "predicted_is_anomaly",
-        round_half_away(_true_probability(F.col("predicted_is_anomaly_probs")), 4).alias("anomaly_probability"),
+        round_half_away(true_probability(F.col("predicted_is_anomaly_probs")), 4).alias("anomaly_probability"),
         "max_batt_temp",
         "avg_batt_temp",
         "health_score",
@@ -189,7 +199,7 @@ def predictions_table(model: PipelineModel, features: DataFrame, now: str | dt.d
         "vehicle_id",
         "event_date",
         "predicted_is_anomaly",
-        round_half_away(_true_probability(F.col("predicted_is_anomaly_probs")), 4).alias("anomaly_probability"),
+        round_half_away(true_probability(F.col("predicted_is_anomaly_probs")), 4).alias("anomaly_probability"),
         "max_batt_temp",
         "avg_batt_temp",
         "health_score",

@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas as S
-from voltlake.operators import analytics, curation, features, health, incidents, model, quality, rules, sessions, warehouse
+from voltlake.operators import analytics, curation, features, forecast, health, incidents, model, quality, rules, sessions, warehouse
 from voltlake.plans.nightly import retrain_and_score as retrain_and_score_job
 from voltlake.session import configure_session, scratch_path, shared_dir
 from voltlake.sources import lake, messages, tables
 from voltlake.streaming import jobs as streams
+from voltlake.streaming import live
 
 RUN_DATE = "2026-09-15"
 NOW = "2026-09-29 00:00:00"
+FORECAST_FROM = "2026-09-22"
 
 SOURCE_SCHEMAS = {
     "telemetry_raw": S.LAKE_SCHEMA,
@@ -283,6 +285,10 @@ def run_prediction_summary(spark, data_dir, run_date=RUN_DATE):
     return model.prediction_summary(_predictions(spark, data_dir), run_date)
 
 
+def run_forecast_anomalies(spark, data_dir, split_date=FORECAST_FROM):
+    return forecast.forecast_anomalies(_filled(spark, data_dir), split_date)
+
+
 def run_retrain_and_score(spark, data_dir, now=NOW):
     wh, _ = _feature_table(spark, data_dir)
     return retrain_and_score_job(spark, wh, scratch_path(spark, "model"), now)
@@ -392,6 +398,13 @@ def run_stream_fan_out(spark, data_dir):
     )
 
 
+def run_live_vehicle_state(spark, data_dir):
+    table = scratch_path(spark, "live")
+    source = streams.read_messages(spark, **message_source(data_dir), message_id="message_id")
+    streams.drain([live.live_vehicle_state(source, table, scratch_path(spark, "checkpoint"))])
+    return live.read_live_state(spark, table)
+
+
 def run_sustained_threshold_stream(spark, data_dir):
     out = scratch_path(spark, "alerts")
     q = streams.sustained_threshold_stream(

@@ -90,7 +90,7 @@ def _typed(obj: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
     return val, allowed
 
 
-def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
+def parse_messages(df: DataFrame, value: str = "value", keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """Decode message bodies into typed readings, dropping unusable messages.
 
     Kept: valid UTF-8 holding exactly one JSON object whose ``vehicle_id`` is a
@@ -98,7 +98,8 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     offset, and whose other reading fields are numbers (NaN allowed), the
     charging flag a boolean, or null.  Unknown keys are ignored; timestamps
     are converted to UTC; absent, null and NaN values become NULL.  Works on
-    batch and streaming DataFrames alike.
+    batch and streaming DataFrames alike.  ``keep_columns`` of the delivery, such as its
+    publish time, follow the reading columns.
     """
     decoded = _decode(df, value)
     obj = F.col("_obj")
@@ -125,7 +126,7 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     plain = F.when(gap, F.from_json("_text", "map<string,string>", JSON_OPTIONS))
     failed = F.exists(F.array(*[obj[f.name].isNull() & F.try_element_at(plain, F.lit(f.name)).isNotNull() for f in READING_FIELDS]), lambda x: x)
     keep = keep & ~F.coalesce(gap & failed, F.lit(False))
-    return decoded.where(F.coalesce(keep, F.lit(False))).select(*cols)
+    return decoded.where(F.coalesce(keep, F.lit(False))).select(*cols, *keep_columns)
 
 
 def decode_messages_loose(df: DataFrame, value: str = "value") -> DataFrame:

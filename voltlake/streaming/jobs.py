@@ -51,18 +51,21 @@ def read_messages(
     schema=MESSAGE_SCHEMA,
     body: str = "body",
     published: str = "publish_time",
+    message_id: str | None = None,
 ) -> DataFrame:
     """The message source as an unbounded stream of ``value`` (bytes) and ``publish_time``.
 
     A file source (Parquet of broker deliveries) or Kafka.  Nothing is
     parsed or dropped here; progress is tracked by the consuming query's
-    checkpoint, so a restart resumes after the last committed batch.
+    checkpoint, so a restart resumes after the last committed batch.  ``message_id``
+    names a column to pass on under that name as well; Kafka has "offset" for it.
     """
+    extra = [F.col(message_id).cast("string").alias("message_id")] if message_id else []
     reader = spark.readStream.format(format).options(**(options or {}))
     if format == "kafka":
-        return reader.load().select(F.col("value"), F.col("timestamp").alias("publish_time"))
+        return reader.load().select(F.col("value"), F.col("timestamp").alias("publish_time"), *extra)
     stream = reader.schema(schema).load(path) if path else reader.schema(schema).load()
-    return stream.select(F.col(body).alias("value"), F.col(published).alias("publish_time"))
+    return stream.select(F.col(body).alias("value"), F.col(published).alias("publish_time"), *extra)
 
 
 def _writer(batch: DataFrame, batch_id: int) -> str:
