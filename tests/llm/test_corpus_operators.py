@@ -242,10 +242,14 @@ def test_language_model_counts_and_sums_to_one(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), n) and r.base_score == pytest.approx(want)
     alone = model.word_probability(model.word_counts)
     assert alone.sum() + model.low_words[0] == pytest.approx(1)
+    joined = train_katz(_docs(spark, texts), bigram_share=1.0)
+    assert len(model.bigrams) > 0 == len(joined.bigrams) and joined.gains.count() == len(model.bigrams)
+    for a, b in zip(got, score_texts(_docs(spark, texts + ODD), joined).orderBy("doc_id").collect()):
+        assert a.score == pytest.approx(b.score) and (a.doc_id, a.n_known) == (b.doc_id, b.n_known)
     history, word = model.bigrams // np.uint64(1 << 32), (model.bigrams % np.uint64(1 << 32)).astype(int)
     for h in range(0, len(model.words) + 1, 7):
         own = history == h
-        total = (10 ** model.bigram_logs[own]).sum() + 10 ** model.backoff_logs[h] * (1 - alone[word[own]].sum())
+        total = (alone[word[own]] * 10 ** (model.bigram_gains[own] + model.backoff_logs[h])).sum() + 10 ** model.backoff_logs[h] * (1 - alone[word[own]].sum())
         assert total == pytest.approx(1)
 
 

@@ -11,22 +11,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.arrow import map_texts
-from voltlake.llm.words import split_words, text_slices
+from voltlake.llm.words import mix, split_words, text_slices
 from voltlake.session import shared_dir
 
 #: Counts up to this one are discounted.
 LOW = 5
 #: The end of a text counts as a word of this hash; its start is a history only.
 END = np.uint64(0x5BD1E9955BD1E995)
-#: Words and bigrams as frequent as these shares of all tokens are looked up in memory:
-#: at most 1 / share of them can exist, however large the corpus.
-WORD_SHARE, BIGRAM_SHARE = 2.5e-7, 5e-7
+#: Words of at least this share of all tokens are the vocabulary that bigrams are made of.
+#: At most 1 / share words can be so frequent, however large the corpus.
+WORD_SHARE = 2.5e-7
+#: Bigrams of at least this share are looked up in memory, all others by a join.
+BIGRAM_SHARE = 5e-7
+#: Bigrams seen less often than this count as unseen.
+LEAST = 2
 #: Tokens that a task gathers before it passes their counts on.
 BUFFER = 4_000_000
+#: Parts that keys are dealt into on their way to the tasks that add them up.
+BUCKETS = 4096
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,24 +44,25 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, first
 
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
+def _counted(docs: DataFrame, keys_of, least: int = 1) -> tuple[DataFrame, list[int]]:
     """Exact number of each 64-bit key that ``keys_of(data, offsets)`` gives, as (key, c).
 
-    Tasks count what they read first.  Keys travel packed, dealt by their own bits.
+    Only keys seen ``least`` times or more are returned; the list beside them says how many
+    keys were seen once, twice and so on up to LOW + 1 times.  Tasks count what they read
+    first.  Keys travel packed, dealt by their own bits.
     """
     narrow = docs.select(F.col("text").cast("string").alias("text"))
-    buckets = 256
 
     def count(batches):
         held, size = [], 0
 
         def packed():
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            bucket = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.int64)
+            bucket = (mix(keys) % np.uint64(BUCKETS)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
             keys, counts = keys[order], counts[order].astype(np.uint32)
-            rows = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
+            rows = [b for b in range(BUCKETS) if cuts[b] < cuts[b + 1]]
             return pa.RecordBatch.from_pydict({
                 "bucket": pa.array(rows, pa.int32()),
                 "k": pa.array([keys[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
@@ -89,12 +96,19 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
                     settle(bucket)
         for bucket in list(waiting):
             settle(bucket)
+        often = np.zeros(LOW + 2, dtype=np.int64)
         for keys, counts in total.values():
+            often += np.bincount(counts[counts <= LOW + 1], minlength=LOW + 2)
+            keys, counts = keys[counts >= least], counts[counts >= least]
             for at in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys[at : at + 100_000].view(np.int64)), "c": pa.array(counts[at : at + 100_000])})
+                part = keys[at : at + 100_000].view(np.int64)
+                yield pa.RecordBatch.from_pydict({"key": pa.array(part), "c": pa.array(counts[at : at + 100_000]), "keys": pa.nulls(len(part), pa.int64())})
+        yield pa.RecordBatch.from_pydict({"key": pa.nulls(LOW + 2, pa.int64()), "c": pa.array(np.arange(LOW + 2)), "keys": pa.array(often)})
 
     dealt = narrow.mapInArrow(count, "bucket int, k binary, n binary").repartition("bucket")
-    return dealt.mapInArrow(add, "key long, c long")
+    found = dealt.mapInArrow(add, "key long, c long, keys long").checkpoint()
+    often = {r["c"]: r["keys"] for r in found.where("keys is not null").groupBy("c").agg(F.sum("keys").alias("keys")).collect()}
+    return found.where("keys is null").select("key", "c"), [often.get(r, 0) for r in range(1, LOW + 2)]
 
 
 def discounts(of_count: list[int]) -> np.ndarray:
@@ -115,9 +129,13 @@ def discounts(of_count: list[int]) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """Frequent words and bigrams in memory; ``counts`` has every word of the corpus."""
+    """Frequent words and bigrams in memory, all others in two tables.
 
-    counts: DataFrame
+    A bigram's gain is what it adds to the log10 probability that backing off gives.
+    """
+
+    counts: DataFrame  # key, c: every word of the corpus
+    gains: DataFrame | None  # key, gain: every bigram that isn't in memory
     tokens: int
     types: int
     words: np.ndarray
@@ -125,7 +143,7 @@ class KatzModel:
     low_words: np.ndarray  # probability of a word seen r times, by r from 0 to LOW
     scale: float  # probability of a word per time seen, above LOW
     bigrams: np.ndarray
-    bigram_logs: np.ndarray
+    bigram_gains: np.ndarray
     backoff_logs: np.ndarray  # by word, and one more for the start of a text
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -149,17 +167,16 @@ def _bigrams(words: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[
     return tokens, first, place, before
 
 
-def train_katz(docs: DataFrame) -> KatzModel:
+def train_katz(docs: DataFrame, bigram_share: float = BIGRAM_SHARE) -> KatzModel:
     """Count all words and bigrams of the documents' whole texts and fit the model.
 
-    A bigram enters the model if it makes up ``BIGRAM_SHARE`` of all tokens or more
-    (any bigram at all in a corpus of under two million tokens); the others' share goes to
-    backing off.  All words never seen are one event.
+    Every bigram of two vocabulary words that was seen ``LEAST`` times is in the model;
+    the others' share goes to backing off.  All words never seen are one event.
+    ``bigram_share`` decides which bigrams are held in memory and changes no result.
     """
     shared_dir(docs.sparkSession)
-    counts = _counted(docs, lambda data, offsets: _tokens(data, offsets)[0]).checkpoint()
-    got = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), *[F.count_if(F.col("c") == r) for r in range(1, LOW + 2)]).first()
-    n, types, of_count = got[0], got[1], [int(x) for x in got[2:]]
+    counts, of_count = _counted(docs, lambda data, offsets: _tokens(data, offsets)[0])
+    n, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("c") >= n * WORD_SHARE).toPandas()
     words, order = np.unique(frequent["key"].to_numpy(np.int64).view(np.uint64), return_index=True)
     word_counts = frequent["c"].to_numpy(np.int64)[order]
@@ -168,7 +185,7 @@ def train_katz(docs: DataFrame) -> KatzModel:
     raw = np.arange(LOW + 1) * ratio
     raw[0] = max(sum((1 - ratio[r]) * r * of_count[r - 1] for r in range(1, LOW + 1)), 0.5)
     total = n - sum((1 - ratio[r]) * r * of_count[r - 1] for r in range(1, LOW + 1)) + raw[0]
-    model = KatzModel(counts, n, types, words, word_counts, raw / total, 1 / total, np.zeros(0, np.uint64), np.zeros(0), np.zeros(len(words) + 1))
+    model = KatzModel(counts, None, n, types, words, word_counts, raw / total, 1 / total, np.zeros(0, np.uint64), np.zeros(0), np.zeros(len(words) + 1))
     if not n:
         return model
 
@@ -179,70 +196,115 @@ def train_katz(docs: DataFrame) -> KatzModel:
         known = (place >= 0) & (before >= 0)
         return before[known].astype(np.uint64) * wide + place[known].astype(np.uint64)
 
-    pair_counts = _counted(docs, pairs).checkpoint()
-    of_pairs = [int(x) for x in pair_counts.agg(*[F.count_if(F.col("c") == r) for r in range(1, LOW + 2)]).first()]
-    kept = pair_counts.where(F.col("c") >= n * BIGRAM_SHARE).toPandas()
-    keys = kept["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, c = keys[order], kept["c"].to_numpy(np.int64)[order]
-    history, word = (keys // wide).astype(np.int64), (keys % wide).astype(np.int64)
+    pair_counts, of_pairs = _counted(docs, pairs, LEAST)
+    ratio = discounts(of_pairs)
     starts = int(word_counts[_find(words, np.array([END]))[0]])
     seen = np.append(word_counts, starts)
-    share = c * np.where(c > LOW, 1.0, discounts(of_pairs)[np.minimum(c, LOW)]) / seen[history]
-    taken = np.bincount(history, share, len(seen))
+    alone = model.word_probability(word_counts)
+
+    def shares(keys, c):
+        """History, word and discounted share of the history's followers, per bigram."""
+        history, word = keys >> 32, keys & 0xFFFFFFFF
+        return history, word, c * np.where(c > LOW, 1.0, ratio[np.minimum(c, LOW)]) / seen[history]
+
+    def sums(batches):
+        taken, lower = np.zeros(len(seen)), np.zeros(len(seen))
+        for batch in batches:
+            history, word, share = shares(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            taken += np.bincount(history, share, len(seen))
+            lower += np.bincount(history, alone[word], len(seen))
+        some = np.flatnonzero(taken)
+        yield pa.RecordBatch.from_pydict({"history": pa.array(some), "taken": pa.array(taken[some]), "lower": pa.array(lower[some])})
+
+    by_history = pair_counts.mapInArrow(sums, "history long, taken double, lower double").groupBy("history").agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).toPandas()
+    taken, lower = np.zeros(len(seen)), np.zeros(len(seen))
+    taken[by_history["history"]], lower[by_history["history"]] = by_history["taken"], by_history["lower"]
     # Something is always left for backing off, at least half a count.
     most = 1 - 0.5 / (seen + 1)
     fit = np.where(taken > most, most / np.maximum(taken, 1e-300), 1.0)
-    lower = np.bincount(history, model.word_probability(word_counts[word]), len(seen))
-    model.bigrams, model.bigram_logs = keys, np.log10(share * fit[history])
-    model.backoff_logs = np.log10((1 - taken * fit) / np.maximum(1 - lower, 1e-12))
+    backoff = np.log10((1 - taken * fit) / np.maximum(1 - lower, 1e-12))
+    # A bigram's gain is its log share plus a part for its history and one for its word.
+    history_part, word_part = np.log10(fit) - backoff, -np.log10(alone)
+
+    def gains(batches):
+        for batch in batches:
+            history, word, share = shares(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "gain": pa.array(np.log10(share) + history_part[history] + word_part[word])})
+
+    in_memory = F.col("c") >= n * bigram_share
+    kept = pair_counts.where(in_memory).mapInArrow(gains, "key long, gain double").toPandas().sort_values("key")
+    model.bigrams, model.bigram_gains = kept["key"].to_numpy(np.int64).view(np.uint64), kept["gain"].to_numpy(float)
+    model.gains = pair_counts.where(~in_memory).mapInArrow(gains, "key long, gain double")
+    model.backoff_logs = backoff
     return model
 
 
+def _lookups(model: KatzModel) -> DataFrame:
+    """What isn't in memory, as (key, c, log): words have keys from 0 up, bigrams below 0."""
+    c = F.col("c")
+    probability: Column = c * F.lit(float(model.scale))
+    for r in range(LOW + 1):
+        probability = F.when(c == r, F.lit(float(model.low_words[r]))).otherwise(probability)
+    words = model.counts.where(c < model.tokens * WORD_SHARE).select(F.shiftrightunsigned("key", 1).alias("key"), "c", F.log10(probability).alias("log"))
+    if model.gains is None:
+        return words
+    return words.union(model.gains.select((-F.col("key") - 1).alias("key"), F.lit(None).cast("long").alias("c"), F.col("gain").alias("log")))
+
+
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Log10 probability of every whole text, with an add-half unigram score beside it.
 
     Tokens are words with A-Z lower-cased, then one end.  ``n_known`` counts tokens that
-    training saw.  A NULL or empty text is its end alone.  Rare words' counts come from a
-    join with the whole count table.
+    training saw.  A NULL or empty text is its end alone.  A text's score is the sum over
+    its tokens of what backing off gives, plus the gains of its bigrams.  Words and bigrams
+    that aren't in memory are looked up by one join with the whole tables.
     """
-    words, word_counts, bigrams, bigram_logs, backoff_logs = model.words, model.word_counts, model.bigrams, model.bigram_logs, model.backoff_logs
+    words, word_counts, bigrams, bigram_gains, backoff_logs = model.words, model.word_counts, model.bigrams, model.bigram_gains, model.backoff_logs
     word_logs = np.log10(np.maximum(model.word_probability(word_counts), 1e-300))
     half_logs = np.log10(word_counts + 0.5)
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    def work(ids, data, offsets):
-        tokens, first, place, before = _bigrams(words, data, offsets)
-        n_texts, text = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        known = place >= 0
-        pair = _find(bigrams, np.where(known & (before >= 0), before, 1 << 31).astype(np.uint64) * np.uint64(1 << 32) + np.maximum(place, 0).astype(np.uint64))
-        history = np.where(before >= 0, backoff_logs[before], 0.0)
-        if len(words):
-            alone = np.where(known, word_logs[place], 0.0)
-            logs = np.where(pair >= 0, bigram_logs[pair], history + alone) if len(bigrams) else history + alone
-            half = np.where(known, half_logs[place], 0.0)
-        else:
-            logs = half = np.zeros(len(tokens))
-        rare = tokens[~known].view(np.int64)
-        cuts = np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=n_texts))])
-        return {
-            "doc_id": ids[0], "n_tokens": np.diff(first), "n_known": np.bincount(text[known], minlength=n_texts),
-            "half": np.bincount(text, half, n_texts), "score": np.bincount(text, logs, n_texts),
-            "rare": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(rare)),
-        }
-
-    main = map_texts(docs, work, "doc_id long, n_tokens long, n_known long, half double, score double, rare array<long>").checkpoint()
-    main = main.withColumn("row", F.monotonically_increasing_id())
-    c = F.coalesce("c", F.lit(0))
-    probability: Column = c * F.lit(float(model.scale))
-    for r in range(LOW + 1):
-        probability = F.when(c == r, F.lit(float(model.low_words[r]))).otherwise(probability)
-    rare = (
-        main.select("row", F.explode("rare").alias("key")).join(model.counts, "key", "left").groupBy("row")
-        .agg(F.count("c").alias("more_known"), F.sum(F.log10(c + 0.5)).alias("more_half"), F.sum(F.log10(probability)).alias("more_score"))
-    )
+    def work(batches):
+        """One row per text with ``own`` filled, and one per word or bigram to look up."""
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for start, end, data, offsets in text_slices(batch.column(1)):
+                n_texts = end - start
+                tokens, first, place, before = _bigrams(words, data, offsets)
+                text, known = np.repeat(np.arange(n_texts), np.diff(first)), place >= 0
+                logs, half = np.where(before >= 0, backoff_logs[before], 0.0), np.zeros(len(tokens))
+                logs[known] += word_logs[place[known]]
+                half[known] = half_logs[place[known]]
+                both = np.flatnonzero(known & (before >= 0))
+                pairs = before[both].astype(np.uint64) * np.uint64(1 << 32) + place[both].astype(np.uint64)
+                at = _find(bigrams, pairs)
+                logs[both[at >= 0]] += bigram_gains[at[at >= 0]]
+                rows = row + np.arange(n_texts)
+                row += n_texts
+                own = pa.StructArray.from_arrays(
+                    [batch.column(0).slice(start, n_texts), pa.array(np.diff(first)), pa.array(np.bincount(text[known], minlength=n_texts)), pa.array(np.bincount(text, half, n_texts)), pa.array(np.bincount(text, logs, n_texts))],
+                    ["doc_id", "n_tokens", "n_known", "half", "score"],
+                )
+                # Keys that no table has, each its own, so that these rows spread evenly.
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows + np.iinfo(np.int64).min), own], ["row", "key", "own"])
+                asking = np.concatenate([text[~known], text[both[at < 0]]])
+                keys = np.concatenate([(tokens[~known] >> np.uint64(1)).astype(np.int64), -pairs[at < 0].astype(np.int64) - 1])
+                order = np.argsort(asking, kind="stable")
+                for k in range(0, len(order), 100_000):
+                    part = order[k : k + 100_000]
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[asking[part]]), pa.array(keys[part]), pa.nulls(len(part), own.type)], ["row", "key", "own"])
+
+    asked = narrow.mapInArrow(work, "row long, key long, own struct<doc_id: long, n_tokens: long, n_known: long, half: double, score: double>")
+    word = F.col("key") >= 0
     total = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
-    return main.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("half") + F.coalesce("more_half", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+    return (
+        asked.join(_lookups(model), "key", "left")
+        .select(
+            "row", "own.doc_id", "own.n_tokens",
+            F.coalesce("own.n_known", F.when(F.col("c").isNotNull(), 1).otherwise(0)).alias("n_known"),
+            F.coalesce("own.half", F.when(word, F.log10(F.coalesce("c", F.lit(0)) + 0.5)).otherwise(0.0)).alias("half"),
+            F.coalesce("own.score", "log", F.when(word, float(np.log10(model.low_words[0]))).otherwise(0.0)).alias("score"),
+        )
+        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("half").alias("half"), F.sum("score").alias("score"))
+        .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("half") - F.col("n_tokens") * total).alias("base_score"), "score")
     )
