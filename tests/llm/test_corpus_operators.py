@@ -15,7 +15,7 @@ import pytest
 
 from voltlake.llm import personal_data as pd_
 from voltlake.llm.components import connected_components
-from voltlake.llm.katz import score_texts, train_katz
+from voltlake.llm.katz import discounts, score_texts, train_katz
 from voltlake.llm.language import codewords, identify_language, train_language_model
 from voltlake.llm.mixing import domain_posteriors, mixing_rates
 from voltlake.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -240,17 +240,56 @@ def test_language_model_counts_and_sums_to_one(spark):
         tokens = [*WORD.findall(_lower(t)), None]
         want = sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), n) and r.base_score == pytest.approx(want)
-    alone = model.word_probability(model.word_counts)
+    alone = model.word_probability(np.array(list(counts.values())))
     assert alone.sum() + model.low_words[0] == pytest.approx(1)
-    joined = train_katz(_docs(spark, texts), bigram_share=1.0)
-    assert len(model.bigrams) > 0 == len(joined.bigrams) and joined.gains.count() == len(model.bigrams)
+    joined = train_katz(_docs(spark, texts), memory_share=1.0)
+    assert len(model.places) > 0 == len(joined.places) and joined.values.count() == len(model.places)
     for a, b in zip(got, score_texts(_docs(spark, texts + ODD), joined).orderBy("doc_id").collect()):
         assert a.score == pytest.approx(b.score) and (a.doc_id, a.n_known) == (b.doc_id, b.n_known)
-    history, word = model.bigrams // np.uint64(1 << 32), (model.bigrams % np.uint64(1 << 32)).astype(int)
-    for h in range(0, len(model.words) + 1, 7):
-        own = history == h
-        total = (alone[word[own]] * 10 ** (model.bigram_gains[own] + model.backoff_logs[h])).sum() + 10 ** model.backoff_logs[h] * (1 - alone[word[own]].sum())
-        assert total == pytest.approx(1)
+
+
+def _plain_katz(texts, order, model):
+    """Probability of a token after a history by plain recursion over counts; None is a text's end."""
+    grams = [Counter() for _ in range(order + 1)]
+    for t in texts:
+        tokens = ["", *WORD.findall(_lower(t)), None]
+        for n in range(1, order + 1):
+            grams[n].update(tuple(tokens[k : k + n]) for k in range(n == 1, len(tokens) - n + 1))
+    ratios = [discounts([list(g.values()).count(r) for r in range(1, 7)]) for g in grams]
+    followers = {}
+    for n in range(2, order + 1):
+        for g, c in grams[n].items():
+            followers.setdefault(g[:-1], {})[g[-1]] = c * (ratios[n][c] if c <= 5 else 1), c
+
+    def probability(history, word):
+        if not history:
+            return float(model.word_probability(np.array([grams[1][(word,)]]))[0])
+        if history not in followers:
+            return probability(history[1:], word)
+        own = followers[history]
+        seen, taken = sum(c for _, c in own.values()), sum(left for left, _ in own.values())
+        fit = min(1, (1 - 0.5 / (seen + 1)) / (taken / seen))
+        if word in own:
+            return fit * own[word][0] / seen
+        return (1 - fit * taken / seen) / (1 - sum(probability(history[1:], w) for w in own)) * probability(history[1:], word)
+
+    return probability, followers, [w for w, in grams[1]]
+
+
+def _check_katz(spark, texts, order):
+    model = train_katz(_docs(spark, texts), order=order, memory_share=0.005)
+    probability, followers, vocabulary = _plain_katz(texts, order, model)
+    for history in list(followers)[::17]:
+        assert sum(probability(history, w) for w in [*vocabulary, "never seen"]) == pytest.approx(1)
+    asked = [*texts[:10], *ODD[:-1], "never seen river stone", "stone light zebra house green"]
+    for r, t in zip(score_texts(_docs(spark, asked), model).orderBy("doc_id").collect(), asked):
+        tokens = ["", *WORD.findall(_lower(t)), None]
+        want = sum(math.log10(probability(tuple(tokens[max(0, k - order + 1) : k]), tokens[k])) for k in range(1, len(tokens)))
+        assert r.score == pytest.approx(want), t
+
+
+def test_word_pairs_of_rare_words_count(spark):
+    _check_katz(spark, [_prose(random.Random(k), 30) for k in range(60)], 2)
 
 
 def test_pieces_equal_the_library_and_decode(spark):

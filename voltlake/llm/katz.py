@@ -1,8 +1,9 @@
 """Katz backoff language model over words, counted on a whole corpus.
 
-A token's probability comes from its discounted bigram count, or, for a bigram that
-isn't in the model, from the word alone times the history's backoff weight, which
-makes each history's probabilities sum to one.  Discounts are Good-Turing's.
+A token's probability comes from the discounted count of the longest n-gram that ends
+in it and was seen, times the backoff weights of the longer histories that were seen
+without it.  These weights make each history's probabilities sum to one.  Discounts are
+Good-Turing's.  Every n-gram of the corpus is in the model, however rare.
 """
 
 from __future__ import annotations
@@ -16,19 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.words import mix, split_words, text_slices
-from voltlake.session import shared_dir
+from voltlake.session import scratch_path
 
+#: Words in the longest n-grams.
+ORDER = 2
 #: Counts up to this one are discounted.
 LOW = 5
-#: The end of a text counts as a word of this hash; its start is a history only.
-END = np.uint64(0x5BD1E9955BD1E995)
-#: Words of at least this share of all tokens are the vocabulary that bigrams are made of.
-#: At most 1 / share words can be so frequent, however large the corpus.
-WORD_SHARE = 2.5e-7
-#: Bigrams of at least this share are looked up in memory, all others by a join.
-BIGRAM_SHARE = 5e-7
-#: Bigrams seen less often than this count as unseen.
-LEAST = 2
+#: The start and the end of a text count as words of these hashes; the start is a history only.
+START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5BD1E9955BD1E995)
+#: N-grams of at least this share of all tokens are looked up in memory, all others by a join.
+#: At most 1 / share of each length can be so frequent, however large the corpus.
+MEMORY_SHARE = 5e-7
 #: Tokens that a task gathers before it passes their counts on.
 BUFFER = 4_000_000
 #: Parts that keys are dealt into on their way to the tasks that add them up.
@@ -36,20 +35,47 @@ BUCKETS = 4096
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes of the texts, each closed by END, and where each text's begin."""
+    """Token hashes of the texts, each between START and END, and where each text's begin."""
     words = split_words(data, offsets)
-    first = words.first + np.arange(len(offsets))
+    first = words.first + 2 * np.arange(len(offsets))
     out = np.full(first[-1], END, dtype=np.uint64)
-    out[np.arange(len(words.hashes)) + words.text_of_word()] = words.hashes
+    out[first[:-1]] = START
+    out[np.arange(len(words.hashes)) + 2 * words.text_of_word() + 1] = words.hashes
     return out, first
 
 
-def _counted(docs: DataFrame, keys_of, least: int = 1) -> tuple[DataFrame, list[int]]:
-    """Exact number of each 64-bit key that ``keys_of(data, offsets)`` gives, as (key, c).
+def _join(history: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Key of an n-gram from those of its first and its last n - 1 words; a word's history is 0."""
+    return lower + mix(history)
 
-    Only keys seen ``least`` times or more are returned; the list beside them says how many
-    keys were seen once, twice and so on up to LOW + 1 times.  Tasks count what they read
-    first.  Keys travel packed, dealt by their own bits.
+
+def _grams(tokens: np.ndarray, first: np.ndarray, order: int):
+    """Per length up to ``order``: where its n-grams end, and their histories and lower n-grams."""
+    inside = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    at = np.flatnonzero(inside > 0)
+    yield at, np.zeros(len(at), np.uint64), tokens[at]
+    keys = tokens
+    for n in range(2, order + 1):
+        at = np.flatnonzero(inside >= n - 1)
+        history, lower = keys[at - 1], keys[at]
+        yield at, history, lower
+        keys = np.zeros(len(tokens), np.uint64)
+        keys[at] = _join(history, lower)
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """The frame, written once as a table of the shared folder."""
+    path = scratch_path(frame.sparkSession, "ngrams")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _counted(docs: DataFrame, n: int) -> tuple[DataFrame, list[int]]:
+    """Exact count c of every n-gram of length ``n``, as (key, history, lower, c).
+
+    The list beside them says how many n-grams were seen once, twice and so on up to
+    LOW + 1 times.  Tasks count what they read first.  N-grams travel packed, dealt by
+    their own keys.
     """
     narrow = docs.select(F.col("text").cast("string").alias("text"))
 
@@ -57,22 +83,23 @@ def _counted(docs: DataFrame, keys_of, least: int = 1) -> tuple[DataFrame, list[
         held, size = [], 0
 
         def packed():
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            history, lower = (np.concatenate(part) for part in zip(*held))
+            keys, one, counts = np.unique(_join(history, lower), return_index=True, return_counts=True)
             bucket = (mix(keys) % np.uint64(BUCKETS)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
-            keys, counts = keys[order], counts[order].astype(np.uint32)
+            columns = {"h": history[one][order], "l": lower[one][order], "n": counts[order].astype(np.uint32)}
             rows = [b for b in range(BUCKETS) if cuts[b] < cuts[b + 1]]
             return pa.RecordBatch.from_pydict({
                 "bucket": pa.array(rows, pa.int32()),
-                "k": pa.array([keys[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
-                "n": pa.array([counts[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
+                **{k: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()) for k, v in columns.items()},
             })
 
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                held.append(keys_of(data, offsets))
-                size += len(held[-1])
+                *_, (_, history, lower) = _grams(*_tokens(data, offsets), n)
+                held.append((history, lower))
+                size += len(lower)
                 if size > BUFFER:
                     yield packed()
                     held, size = [], 0
@@ -80,35 +107,37 @@ def _counted(docs: DataFrame, keys_of, least: int = 1) -> tuple[DataFrame, list[
             yield packed()
 
     def add(batches):
-        """A bucket's keys are summed as they come, so memory holds distinct keys only."""
-        total: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        """A bucket's n-grams are summed as they come, so memory holds distinct ones only."""
+        total: dict[int, tuple[np.ndarray, ...]] = {}
         waiting: dict[int, list] = {}
 
         def settle(bucket):
             parts = [*([total[bucket]] if bucket in total else []), *waiting.pop(bucket)]
-            keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            total[bucket] = keys, np.bincount(which, np.concatenate([p[1] for p in parts])).astype(np.int64)
+            history, lower, counts = (np.concatenate(part) for part in zip(*parts))
+            _, one, which = np.unique(_join(history, lower), return_index=True, return_inverse=True)
+            total[bucket] = history[one], lower[one], np.bincount(which, counts).astype(np.int64)
 
         for batch in batches:
-            for bucket, k, n in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                waiting.setdefault(bucket, []).append((np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32)))
+            for bucket, h, l, c in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                waiting.setdefault(bucket, []).append((np.frombuffer(h, np.uint64), np.frombuffer(l, np.uint64), np.frombuffer(c, np.uint32)))
                 if len(waiting[bucket]) >= 16:
                     settle(bucket)
         for bucket in list(waiting):
             settle(bucket)
         often = np.zeros(LOW + 2, dtype=np.int64)
-        for keys, counts in total.values():
+        for history, lower, counts in total.values():
             often += np.bincount(counts[counts <= LOW + 1], minlength=LOW + 2)
-            keys, counts = keys[counts >= least], counts[counts >= least]
-            for at in range(0, len(keys), 100_000):
-                part = keys[at : at + 100_000].view(np.int64)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(part), "c": pa.array(counts[at : at + 100_000]), "keys": pa.nulls(len(part), pa.int64())})
-        yield pa.RecordBatch.from_pydict({"key": pa.nulls(LOW + 2, pa.int64()), "c": pa.array(np.arange(LOW + 2)), "keys": pa.array(often)})
+            columns = {"key": _join(history, lower).view(np.int64), "history": history.view(np.int64), "lower": lower.view(np.int64), "c": counts}
+            for at in range(0, len(counts), 100_000):
+                part = {k: pa.array(v[at : at + 100_000]) for k, v in columns.items()}
+                yield pa.RecordBatch.from_pydict(part | {"grams": pa.nulls(len(part["c"]), pa.int64())})
+        none = pa.nulls(LOW + 2, pa.int64())
+        yield pa.RecordBatch.from_pydict({"key": none, "history": none, "lower": none, "c": pa.array(np.arange(LOW + 2)), "grams": pa.array(often)})
 
-    dealt = narrow.mapInArrow(count, "bucket int, k binary, n binary").repartition("bucket")
-    found = dealt.mapInArrow(add, "key long, c long, keys long").checkpoint()
-    often = {r["c"]: r["keys"] for r in found.where("keys is not null").groupBy("c").agg(F.sum("keys").alias("keys")).collect()}
-    return found.where("keys is null").select("key", "c"), [often.get(r, 0) for r in range(1, LOW + 2)]
+    dealt = narrow.mapInArrow(count, "bucket int, h binary, l binary, n binary").repartition("bucket")
+    found = _stored(dealt.mapInArrow(add, "key long, history long, lower long, c long, grams long"))
+    often = {r["c"]: r["grams"] for r in found.where("grams is not null").groupBy("c").agg(F.sum("grams").alias("grams")).collect()}
+    return found.where("grams is null").drop("grams"), [often.get(r, 0) for r in range(1, LOW + 2)]
 
 
 def discounts(of_count: list[int]) -> np.ndarray:
@@ -129,176 +158,146 @@ def discounts(of_count: list[int]) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """Frequent words and bigrams in memory, all others in two tables.
+    """What each n-gram adds to a text's log10 probability, every time it occurs.
 
-    A bigram's gain is what it adds to the log10 probability that backing off gives.
+    That is its gain over backing off to its last n - 1 words, and its backoff weight as
+    the history of the next token.  Frequent n-grams are in memory, all others in a table.
     """
 
-    counts: DataFrame  # key, c: every word of the corpus
-    gains: DataFrame | None  # key, gain: every bigram that isn't in memory
+    order: int
+    values: DataFrame  # place, c (of words only), log: every n-gram that isn't in memory
     tokens: int
     types: int
-    words: np.ndarray
-    word_counts: np.ndarray
     low_words: np.ndarray  # probability of a word seen r times, by r from 0 to LOW
     scale: float  # probability of a word per time seen, above LOW
-    bigrams: np.ndarray
-    bigram_gains: np.ndarray
-    backoff_logs: np.ndarray  # by word, and one more for the start of a text
+    places: np.ndarray  # of the n-grams in memory, sorted
+    counts: np.ndarray
+    logs: np.ndarray
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > LOW, counts * self.scale, self.low_words[np.minimum(counts, LOW)])
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key in the sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.searchsorted(table, keys).clip(0, len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+def _by_count(of_low: np.ndarray, above: float) -> Column:
+    """``of_low[c]`` for counts up to LOW, and ``above`` times c for others."""
+    c = F.col("c")
+    low = F.element_at(F.array(*[F.lit(float(x)) for x in of_low]), (F.least(c, F.lit(LOW)) + 1).cast("int"))
+    return F.when(c > LOW, c * F.lit(float(above))).otherwise(low)
 
 
-def _bigrams(words: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, where texts begin, each token's place among the words, and its history's."""
-    tokens, first = _tokens(data, offsets)
-    place = _find(words, tokens)
-    before = np.concatenate([[-1], place[:-1]])
-    before[first[:-1]] = len(words)
-    return tokens, first, place, before
+def _place(key: str, n: int) -> Column:
+    """Where an n-gram is looked up: words, but for START, from 0 up, all others below 0."""
+    half = F.shiftrightunsigned(key, 1)
+    other = half.bitwiseOR(F.lit(int(np.iinfo(np.int64).min)))
+    return other if n > 1 else F.when(F.col(key) == F.lit(int(START.view(np.int64))), other).otherwise(half)
 
 
-def train_katz(docs: DataFrame, bigram_share: float = BIGRAM_SHARE) -> KatzModel:
-    """Count all words and bigrams of the documents' whole texts and fit the model.
+def train_katz(docs: DataFrame, order: int = ORDER, memory_share: float = MEMORY_SHARE) -> KatzModel:
+    """Count all n-grams of up to ``order`` words in the documents' whole texts and fit the model.
 
-    Every bigram of two vocabulary words that was seen ``LEAST`` times is in the model;
-    the others' share goes to backing off.  All words never seen are one event.
-    ``bigram_share`` decides which bigrams are held in memory and changes no result.
+    All words never seen are one event.  ``memory_share`` decides which n-grams are held
+    in memory and changes no result.
     """
-    shared_dir(docs.sparkSession)
-    counts, of_count = _counted(docs, lambda data, offsets: _tokens(data, offsets)[0])
-    n, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("c") >= n * WORD_SHARE).toPandas()
-    words, order = np.unique(frequent["key"].to_numpy(np.int64).view(np.uint64), return_index=True)
-    word_counts = frequent["c"].to_numpy(np.int64)[order]
-
+    words, of_count = _counted(docs, 1)
+    n, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     ratio = discounts(of_count)
     raw = np.arange(LOW + 1) * ratio
-    raw[0] = max(sum((1 - ratio[r]) * r * of_count[r - 1] for r in range(1, LOW + 1)), 0.5)
-    total = n - sum((1 - ratio[r]) * r * of_count[r - 1] for r in range(1, LOW + 1)) + raw[0]
-    model = KatzModel(counts, None, n, types, words, word_counts, raw / total, 1 / total, np.zeros(0, np.uint64), np.zeros(0), np.zeros(len(words) + 1))
-    if not n:
-        return model
-
-    wide = np.uint64(1 << 32)
-
-    def pairs(data, offsets):
-        _, _, place, before = _bigrams(words, data, offsets)
-        known = (place >= 0) & (before >= 0)
-        return before[known].astype(np.uint64) * wide + place[known].astype(np.uint64)
-
-    pair_counts, of_pairs = _counted(docs, pairs, LEAST)
-    ratio = discounts(of_pairs)
-    starts = int(word_counts[_find(words, np.array([END]))[0]])
-    seen = np.append(word_counts, starts)
-    alone = model.word_probability(word_counts)
-
-    def shares(keys, c):
-        """History, word and discounted share of the history's followers, per bigram."""
-        history, word = keys >> 32, keys & 0xFFFFFFFF
-        return history, word, c * np.where(c > LOW, 1.0, ratio[np.minimum(c, LOW)]) / seen[history]
-
-    def sums(batches):
-        taken, lower = np.zeros(len(seen)), np.zeros(len(seen))
-        for batch in batches:
-            history, word, share = shares(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-            taken += np.bincount(history, share, len(seen))
-            lower += np.bincount(history, alone[word], len(seen))
-        some = np.flatnonzero(taken)
-        yield pa.RecordBatch.from_pydict({"history": pa.array(some), "taken": pa.array(taken[some]), "lower": pa.array(lower[some])})
-
-    by_history = pair_counts.mapInArrow(sums, "history long, taken double, lower double").groupBy("history").agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).toPandas()
-    taken, lower = np.zeros(len(seen)), np.zeros(len(seen))
-    taken[by_history["history"]], lower[by_history["history"]] = by_history["taken"], by_history["lower"]
-    # Something is always left for backing off, at least half a count.
-    most = 1 - 0.5 / (seen + 1)
-    fit = np.where(taken > most, most / np.maximum(taken, 1e-300), 1.0)
-    backoff = np.log10((1 - taken * fit) / np.maximum(1 - lower, 1e-12))
-    # A bigram's gain is its log share plus a part for its history and one for its word.
-    history_part, word_part = np.log10(fit) - backoff, -np.log10(alone)
-
-    def gains(batches):
-        for batch in batches:
-            history, word, share = shares(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "gain": pa.array(np.log10(share) + history_part[history] + word_part[word])})
+    freed = sum((1 - ratio[r]) * r * of_count[r - 1] for r in range(1, LOW + 1))
+    raw[0] = max(freed, 0.5)
+    total = n - freed + raw[0]
+    low_words, scale = raw / total, 1 / total
+
+    shorter = words.select("key", "c", _by_count(low_words, scale).alias("p"))
+    values = [shorter.select(_place("key", 1).alias("place"), "c", F.col("c").alias("seen"), F.log10("p").alias("log"))]
+    none = F.lit(None).cast("long").alias("c")
+    for k in range(2, order + 1):
+        grams, of_count = _counted(docs, k)
+        share = _by_count(np.arange(LOW + 1) * discounts(of_count), 1.0).alias("left")
+        both = grams.select("key", "history", "lower", "c", share).join(shorter.select(F.col("key").alias("lower"), F.col("p").alias("p_lower")), "lower")
+        taken = F.col("taken") / F.col("seen")
+        # Something is always left for backing off, at least half a count.
+        fit = F.least(F.lit(1.0), (1 - 0.5 / (F.col("seen") + 1)) / taken)
+        histories = _stored(
+            both.groupBy("history").agg(F.sum("c").alias("seen"), F.sum("left").alias("taken"), F.sum("p_lower").alias("p_lower"))
+            .select("history", "seen", (fit / F.col("seen")).alias("fit"), F.log10((1 - taken * fit) / F.greatest(1 - F.col("p_lower"), F.lit(1e-12))).alias("backoff"))
+        )
+        p = F.col("left") * F.col("fit")
+        shorter = _stored(both.join(histories.drop("seen"), "history").select("key", "c", p.alias("p"), (F.log10(p / F.col("p_lower")) - F.col("backoff")).alias("gain")))
+        values.append(histories.select(_place("history", k - 1).alias("place"), none, "seen", F.col("backoff").alias("log")))
+        values.append(shorter.select(_place("key", k).alias("place"), none, F.col("c").alias("seen"), F.col("gain").alias("log")))
 
-    in_memory = F.col("c") >= n * bigram_share
-    kept = pair_counts.where(in_memory).mapInArrow(gains, "key long, gain double").toPandas().sort_values("key")
-    model.bigrams, model.bigram_gains = kept["key"].to_numpy(np.int64).view(np.uint64), kept["gain"].to_numpy(float)
-    model.gains = pair_counts.where(~in_memory).mapInArrow(gains, "key long, gain double")
-    model.backoff_logs = backoff
-    return model
+    def summed(frequent: bool) -> DataFrame:
+        """An n-gram was seen as often as its histories' followers, so both its values are on one side."""
+        limit, parts = F.lit(float(n * memory_share)), None
+        for part in values:
+            part = part.where((F.col("seen") >= limit) == F.lit(frequent)).drop("seen")
+            parts = part if parts is None else parts.union(part)
+        return parts.groupBy("place").agg(F.max("c").alias("c"), F.sum("log").alias("log"))
 
+    held = summed(True).toPandas().sort_values("place")
+    return KatzModel(order, summed(False), n, types, low_words, scale, held["place"].to_numpy(np.int64), held["c"].fillna(0).to_numpy(np.int64), held["log"].to_numpy(float))
 
-def _lookups(model: KatzModel) -> DataFrame:
-    """What isn't in memory, as (key, c, log): words have keys from 0 up, bigrams below 0."""
-    c = F.col("c")
-    probability: Column = c * F.lit(float(model.scale))
-    for r in range(LOW + 1):
-        probability = F.when(c == r, F.lit(float(model.low_words[r]))).otherwise(probability)
-    words = model.counts.where(c < model.tokens * WORD_SHARE).select(F.shiftrightunsigned("key", 1).alias("key"), "c", F.log10(probability).alias("log"))
-    if model.gains is None:
-        return words
-    return words.union(model.gains.select((-F.col("key") - 1).alias("key"), F.lit(None).cast("long").alias("c"), F.col("gain").alias("log")))
+
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in the sorted table, or -1."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.searchsorted(table, keys).clip(0, len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Log10 probability of every whole text, with an add-half unigram score beside it.
 
     Tokens are words with A-Z lower-cased, then one end.  ``n_known`` counts tokens that
-    training saw.  A NULL or empty text is its end alone.  A text's score is the sum over
-    its tokens of what backing off gives, plus the gains of its bigrams.  Words and bigrams
-    that aren't in memory are looked up by one join with the whole tables.
+    training saw.  A NULL or empty text is its end alone.  A text's score is the sum of its
+    n-grams' values; those that aren't in memory are looked up by one join with the table.
     """
-    words, word_counts, bigrams, bigram_gains, backoff_logs = model.words, model.word_counts, model.bigrams, model.bigram_gains, model.backoff_logs
-    word_logs = np.log10(np.maximum(model.word_probability(word_counts), 1e-300))
-    half_logs = np.log10(word_counts + 0.5)
+    order, places, counts, logs = model.order, model.places, model.counts, model.logs
+    half_logs = np.log10(counts + 0.5)
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def work(batches):
-        """One row per text with ``own`` filled, and one per word or bigram to look up."""
+        """One row per text with ``own`` filled, and one per n-gram to look up."""
         row = TaskContext.get().partitionId() << 40
+        below = np.int64(np.iinfo(np.int64).min)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch.column(1)):
                 n_texts = end - start
-                tokens, first, place, before = _bigrams(words, data, offsets)
-                text, known = np.repeat(np.arange(n_texts), np.diff(first)), place >= 0
-                logs, half = np.where(before >= 0, backoff_logs[before], 0.0), np.zeros(len(tokens))
-                logs[known] += word_logs[place[known]]
-                half[known] = half_logs[place[known]]
-                both = np.flatnonzero(known & (before >= 0))
-                pairs = before[both].astype(np.uint64) * np.uint64(1 << 32) + place[both].astype(np.uint64)
-                at = _find(bigrams, pairs)
-                logs[both[at >= 0]] += bigram_gains[at[at >= 0]]
+                tokens, first = _tokens(data, offsets)
+                text = np.repeat(np.arange(n_texts), np.diff(first))
+                asked = [(np.arange(n_texts), np.full(n_texts, (START >> np.uint64(1)).astype(np.int64) | below))] if order > 1 else []
+                for n, (at, history, lower) in enumerate(_grams(tokens, first, order), 1):
+                    key = (_join(history, lower) >> np.uint64(1)).astype(np.int64)
+                    asked.append((text[at], key if n == 1 else key | below))
+                asking, keys = (np.concatenate(part) for part in zip(*asked))
+                found = _find(places, keys)
+                held = found >= 0
+                by, found_word = asking[held], keys[held] >= 0
+                found = found[held]
                 rows = row + np.arange(n_texts)
                 row += n_texts
+                n_tokens = np.diff(first) - 1
                 own = pa.StructArray.from_arrays(
-                    [batch.column(0).slice(start, n_texts), pa.array(np.diff(first)), pa.array(np.bincount(text[known], minlength=n_texts)), pa.array(np.bincount(text, half, n_texts)), pa.array(np.bincount(text, logs, n_texts))],
+                    [
+                        batch.column(0).slice(start, n_texts), pa.array(n_tokens), pa.array(np.bincount(by[found_word], minlength=n_texts)),
+                        pa.array(np.bincount(by[found_word], half_logs[found[found_word]], n_texts).astype(float)), pa.array(np.bincount(by, logs[found], n_texts).astype(float)),
+                    ],
                     ["doc_id", "n_tokens", "n_known", "half", "score"],
                 )
-                # Keys that no table has, each its own, so that these rows spread evenly.
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows + np.iinfo(np.int64).min), own], ["row", "key", "own"])
-                asking = np.concatenate([text[~known], text[both[at < 0]]])
-                keys = np.concatenate([(tokens[~known] >> np.uint64(1)).astype(np.int64), -pairs[at < 0].astype(np.int64) - 1])
-                order = np.argsort(asking, kind="stable")
-                for k in range(0, len(order), 100_000):
-                    part = order[k : k + 100_000]
-                    yield pa.RecordBatch.from_arrays([pa.array(rows[asking[part]]), pa.array(keys[part]), pa.nulls(len(part), own.type)], ["row", "key", "own"])
-
-    asked = narrow.mapInArrow(work, "row long, key long, own struct<doc_id: long, n_tokens: long, n_known: long, half: double, score: double>")
-    word = F.col("key") >= 0
+                # Places that no table has, each its own, so that these rows spread evenly.
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(-1 - rows), own], ["row", "place", "own"])
+                asking, keys = asking[~held], keys[~held]
+                order_by = np.argsort(asking, kind="stable")
+                for k in range(0, len(order_by), 100_000):
+                    part = order_by[k : k + 100_000]
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[asking[part]]), pa.array(keys[part]), pa.nulls(len(part), own.type)], ["row", "place", "own"])
+
+    asked = narrow.mapInArrow(work, "row long, place long, own struct<doc_id: long, n_tokens: long, n_known: long, half: double, score: double>")
+    word = F.col("place") >= 0
     total = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
     return (
-        asked.join(_lookups(model), "key", "left")
+        asked.join(model.values, "place", "left")
         .select(
             "row", "own.doc_id", "own.n_tokens",
             F.coalesce("own.n_known", F.when(F.col("c").isNotNull(), 1).otherwise(0)).alias("n_known"),
