@@ -101,8 +101,8 @@ def _line_repeats(words: Words) -> np.ndarray:
 def repetition_rules(
     docs: DataFrame,
     min_repeat_words: int = 8,
-    max_repeated_fraction: float = 0.3,
-    max_longest_fraction: float = 0.2,
+    max_repeated_fraction: float = 0.1,
+    max_longest_fraction: float = 0.04,
 ) -> DataFrame:
     """Counts and verdict per document; every whole text is read.
 
@@ -111,6 +111,8 @@ def repetition_rules(
     ``longest_repeat_fraction`` the longest such run's share of its words.  A
     document is kept if it passes the plain rules (ten words or more, at most a
     fifth of them in repeated windows of five) and both fractions are in limits.
+    These are stricter than the plain rules, as long runs are copied passages rather
+    than set phrases; one long passage weighs more than as many words in short ones.
     NULL and empty texts have no words and are not kept.
     """
     symbols = np.frombuffer(SYMBOLS.encode(), dtype=np.uint8)
