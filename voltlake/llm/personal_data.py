@@ -157,7 +157,7 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int,
 
     Windows overlap by half.  Each character takes its tag from the window in whose
     middle it lies, and spans are read off the joined tags of the whole text.  Windows
-    far from any digit or @ can't hold a sound span and aren't decoded.
+    far from any digit, @ or "(at)" can't hold a sound span and aren't decoded.
     """
     codes = [character_codes(t) for t in texts]
     windows = [_windows(c, _centres(t)) for c, t in zip(codes, texts)]
@@ -194,8 +194,11 @@ def _written(spans) -> str:
 
 
 def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Texts with a digit or an @; no others can hold personal data."""
-    marks = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57) | (data == 64))])
+    """Texts with a digit, an @ or "(at)"; no others can hold personal data."""
+    mark = (data >= 48) & (data <= 57) | (data == 64)
+    brackets = np.flatnonzero(data[:-3] == ord("("))
+    mark[brackets] |= (data[brackets + 1] == ord("a")) & (data[brackets + 2] == ord("t")) & (data[brackets + 3] == ord(")"))
+    marks = np.concatenate([[0], np.cumsum(mark)])
     return np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]])
 
 
