@@ -59,10 +59,14 @@ def _buckets(data: np.ndarray, n: int) -> np.ndarray:
     return (key ^ (key >> np.uint32(13))) % np.uint32(FEATURES)
 
 
-def _letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Number of bytes of each text that belong to letters (ASCII ones or beyond ASCII)."""
-    letter = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 0xC3))])
-    return letter[offsets[1:]] - letter[offsets[:-1]]
+def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts have a letter of any script; only those without an ASCII one are decoded."""
+    ascii_letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122))])
+    beyond = np.concatenate([[0], np.cumsum(data >= 0x80)])
+    out = ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]
+    for t in np.flatnonzero(~out & (beyond[offsets[1:]] > beyond[offsets[:-1]])):
+        out[t] = any(map(str.isalpha, data[offsets[t] : offsets[t + 1]].tobytes().decode("utf-8", "replace")))
+    return out
 
 
 def _frequencies(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -135,7 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, ambiguous_below: fl
                     counts = counts + np.bincount(_buckets(piece, n), minlength=FEATURES)
                     grams[t] += length[t] - n + 1
             total[t] = counts @ weights if grams[t] else 0
-        none = _letters(data, offsets) == 0
+        none = ~_has_letter(data, offsets)
         if not len(code):
             none[:] = True
             belief = np.ones((n_texts, 1))
