@@ -79,8 +79,8 @@ def reshard(docs: DataFrame, present: Column, shards: int = 24, blocks_per_shard
     """Write every document into shards 0 to ``shards`` - 1 and return where each one is.
 
     ``present`` is the shard a document lies in now.  Equal texts in one shard move
-    together, unless their block is heavier than a quarter of a new shard; such
-    a block is cut by document id.  The plan has at most ``blocks_per_shard`` rows per
+    together, unless their block has more bytes or rows than a quarter of a new shard;
+    such a block is cut by document id, so no task numbers a large share of all rows.  The plan has at most ``blocks_per_shard`` rows per
     present shard, plus the cut ones.  New files go to ``folder/shard=K`` (a new folder
     in the session's shared one by default).  Result: doc_id, size (UTF-8 bytes plus
     8; a NULL text has none), text_crc32, shard, moved, and the gapless position in it.
@@ -93,11 +93,11 @@ def reshard(docs: DataFrame, present: Column, shards: int = 24, blocks_per_shard
         "__block": F.pmod(F.xxhash64(text, F.lit(3)), F.lit(blocks_per_shard)),
         "__part": F.pmod(F.xxhash64("doc_id"), F.lit(1024)),
     })
-    weights = sized.groupBy("__from", "__block").agg(F.sum("__size").alias("bytes")).collect()
-    limit = max(1, sum(r["bytes"] for r in weights) // shards // 4)
-    heavy = {(r["__from"], r["__block"]): min(1024, 1 + 8 * r["bytes"] // limit) for r in weights if r["bytes"] > limit}
+    weights = sized.groupBy("__from", "__block").agg(F.sum("__size").alias("bytes"), F.count("*").alias("rows")).collect()
+    limits = {k: max(1, sum(r[k] for r in weights) // shards // 4) for k in ("bytes", "rows")}
+    heavy = {(r["__from"], r["__block"]): min(1024, max(1 + 8 * r[k] // n for k, n in limits.items())) for r in weights if any(r[k] > n for k, n in limits.items())}
     cuts = spark.createDataFrame([(*k, int(n)) for k, n in heavy.items()], "__from long, __block long, __cuts long")
-    # At most 4 * shards blocks can be heavier than a quarter of a shard.
+    # At most 4 * shards blocks can be above either limit.
     placed = sized.join(F.broadcast(cuts), ["__from", "__block"], "left").withColumn("__part", F.coalesce(F.pmod("__part", "__cuts"), F.lit(0)).cast("long"))
     keys = ["__from", "__block", "__part"]
     plan = [tuple(r) for r in placed.groupBy(*keys).agg(F.sum("__size"), F.count("*")).collect()]
