@@ -292,6 +292,10 @@ def test_word_pairs_of_rare_words_count(spark):
     _check_katz(spark, [_prose(random.Random(k), 30) for k in range(60)], 2)
 
 
+def test_triples_and_single_occurrences_count(spark):
+    _check_katz(spark, [_prose(random.Random(k), 30) for k in range(60)], 3)
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import os
 

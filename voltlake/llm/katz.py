@@ -20,7 +20,7 @@ from voltlake.llm.words import mix, split_words, text_slices
 from voltlake.session import scratch_path
 
 #: Words in the longest n-grams.
-ORDER = 2
+ORDER = 3
 #: Counts up to this one are discounted.
 LOW = 5
 #: The start and the end of a text count as words of these hashes; the start is a history only.
