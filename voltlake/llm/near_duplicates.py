@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     it links to.  NULL and empty texts have no shingles and link to nothing.
 
     Equal sets are compared once.  A document belongs to the group of its most shared
-    prefix member and also visits larger groups that it shares enough members with, so
+    prefix member, whatever it shares there, and also visits larger groups that it shares enough members with, so
     any two candidates meet once; groups are compared in blocks of bounded size.
     """
     spark = docs.sparkSession
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     visits = (
         placed.withColumnRenamed("home", "own").join(homes, "member").where("home >= own")
         .groupBy("set", "home", "own", "ask").agg(F.count("*").alias("shared"), F.min("least").alias("least"))
-        .where(F.col("shared") >= F.least("ask", "least"))
+        .where((F.col("home") == F.col("own")) | (F.col("shared") >= F.least("ask", "least")))
         .select("set", F.col("home.member").alias("group"), (F.col("home") == F.col("own")).alias("resident"))
         .join(sets, "set").select(F.col("first").alias("doc_id"), "group", "resident", "size", "copies")
     ).checkpoint()
