@@ -14,6 +14,7 @@ from voltlake.llm.near_duplicates import keep_one_of_each
 from voltlake.llm.personal_data import mask_personal_data, train_personal_data
 from voltlake.llm.pieces import encode_pieces, read_model
 from voltlake.llm.queries import mix_languages
+from voltlake.llm.rows import ROW, with_row_keys
 from voltlake.llm.toxicity import train_severity, without_toxic
 from voltlake.session import scratch_path
 
@@ -34,9 +35,14 @@ def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once, some again, so that languages meet their token shares."""
-    copies = mix_languages(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).select("doc_id", F.col("copies").alias("__copies"))
-    return docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*docs.columns)
+    """Every document at least once, some again, so that languages meet their token shares.
+
+    Rows are counted by keys of their own, so NULL and repeated doc_ids do no harm.
+    """
+    keyed = with_row_keys(docs)
+    labelled = keyed.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "left_semi").select(F.col(ROW).alias("doc_id"))
+    copies = mix_languages(keyed.drop("doc_id").withColumnRenamed(ROW, "doc_id"), labelled).select(F.col("doc_id").alias(ROW), F.col("copies").alias("__copies"))
+    return keyed.join(copies, ROW).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.arrow import map_texts
 from voltlake.llm.components import connected_components
+from voltlake.llm.rows import ROW, with_row_keys
 from voltlake.llm.words import distinct_per_text, mix, ngram_hashes, split_words, text_slices
 from voltlake.session import shared_dir
 
@@ -313,6 +314,13 @@ def _smallest(ids: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without their near duplicates: the smallest doc_id of a component stays."""
-    stay = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi")
+    """The documents without their near duplicates: the smallest doc_id of a component stays.
+
+    Rows are told apart by keys of their own: one with a NULL doc_id stays unless its
+    component has another, and of copies with the same doc_id one stays.
+    """
+    keyed = with_row_keys(docs)
+    found = near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", ROW))
+    stay = found.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return keyed.join(stay, ROW, "left_semi").select(*docs.columns)
