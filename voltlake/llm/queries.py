@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.llm.codebooks import compress_vectors
 from voltlake.llm.katz import score_texts, train_katz
 from voltlake.llm.language import identify_language, train_language_model
 from voltlake.llm.mixing import domain_posteriors, mixing_rates
@@ -15,6 +16,7 @@ from voltlake.llm.pieces import encode_pieces, read_model
 from voltlake.llm.repetition import repetition_rules
 from voltlake.llm.sharding import reshard
 from voltlake.llm.toxicity import toxicity_severity, train_severity
+from voltlake.llm.warc import archive_pages, read_pages
 from voltlake.session import shared_dir
 
 # Wanted shares of tokens by language; languages not named keep their tokens.
@@ -99,3 +101,14 @@ def run_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = score_texts(docs, train_katz(docs.where(_remainder(5) != 1)))
     return found.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-part codes of all embeddings, 16 codebook entries a part."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def run_web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then read the record of each one back through the capture index."""
+    pages = _table(spark, data_dir, "pages")
+    return read_pages(spark, pages, archive_pages(pages)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
