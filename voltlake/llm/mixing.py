@@ -25,7 +25,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
 
     ``labelled`` has doc_id and domain.  About ``max_labelled`` of its rows, picked by
     a hash of doc_id, train a naive Bayes model on hashed words.  Rows with a NULL in
-    either column don't count.  A NULL or empty text has no tokens.
+    either column don't count.  A NULL or empty text has no tokens.  Without any usable
+    row there are no domains, and every document's probabilities are an empty list.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
     known = labelled.select("doc_id", F.col("domain").cast("string").alias("__domain")).where("doc_id is not null and __domain is not null")
@@ -33,6 +34,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, max_labelled: int =
     share = int(1_000_000 * min(1.0, max_labelled / max(1, known.count())))
     own = docs.select("doc_id", words.alias("__words"))
     sample = own.where(place < share).join(known.where(place < share), "doc_id").where(F.size("__words") > 0)
+    if sample.isEmpty():
+        return own.select("doc_id", F.size("__words").cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("posteriors")), []
     model = Pipeline(stages=[
         HashingTF(inputCol="__words", outputCol="__tf", numFeatures=features),
         StringIndexer(inputCol="__domain", outputCol="__label", stringOrderType="alphabetAsc"),
@@ -54,14 +57,16 @@ def mixing_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, f
     times its tokens.  A step moves each rate along its posteriors, in the metric of
     the domains' own second moments, and lifts rates under the least one back to it.
     ``copies`` rounds the rate up or down by a hash of doc_id, right on average.
-    Domains without a target or without tokens keep their rates' least total.
+    Domains without a target or without tokens keep their rates' least total; without any
+    domain every rate is the least one.  After ``max_steps`` steps the rates are as near to
+    the targets as they got.  An empty table gives no rows.
     """
     spark = posteriors.sparkSession
     shared_dir(spark)
     rows = posteriors.select("doc_id", "n_tokens", "posteriors").checkpoint()
     p, n, k = F.col("posteriors"), F.col("n_tokens"), len(domains)
     moments = [F.sum(n * p[i] * p[j]) for i in range(k) for j in range(i, k)]
-    got = rows.agg(*[F.sum(n * p[i]) for i in range(k)], *moments).first()
+    got = rows.agg(F.count("*"), *[F.sum(n * p[i]) for i in range(k)], *moments).first()[1:]
     have = np.array([float(x or 0) for x in got[:k]])
     gram, at = np.zeros((k, k)), k
     for i in range(k):

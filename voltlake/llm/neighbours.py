@@ -120,7 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     whose vector is NULL, empty, zero, or holds NULL or non-finite numbers take no
     part.  Equal scores go to the smaller vec_id.  Equal vectors are searched once, and
     stand for their k + 1 smallest ids, which is all that a result can need.  A task
-    holds one shard's graph and one block of queries.
+    holds one shard's graph and one block of queries.  Vectors of different lengths have
+    graphs of their own and never meet.  Without vectors or queries there are no rows.
     """
     spark = vectors.sparkSession
     e = F.col("embedding")
@@ -142,7 +143,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
         return pd.DataFrame({"shard": [pdf["shard"].iloc[0]], "keys": [pdf["key"].to_numpy(np.int64).tobytes()], "vectors": [x.tobytes()], "graph": [graph.astype(np.int32).tobytes()], "start": [start]})
 
     dealt = distinct.select("key", "embedding", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"))
-    graphs = dealt.groupBy("shard").applyInPandas(index, "shard int, keys binary, vectors binary, graph binary, start long")
+    graphs = dealt.groupBy("shard", F.size("embedding")).applyInPandas(index, "shard int, keys binary, vectors binary, graph binary, start long")
     asked = clean(queries)
     asking = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).select("query", "embedding").checkpoint()
     blocks = max(1, -(-asking.count() // query_block))

@@ -103,9 +103,11 @@ def _centres(text: str) -> np.ndarray:
     return np.array([m.start() for m in re.finditer(r"[0-9@]|\(at\)", text)], dtype=np.int64)
 
 
-def train_personal_data(docs: DataFrame, max_documents: int = 8000) -> Tagger:
+def train_personal_data(docs: DataFrame, max_documents: int = 8000, max_windows: int = 64) -> Tagger:
     """Train the tagger on pattern matches in about ``max_documents`` texts at most.
 
+    Of each text up to ``max_windows`` windows are learnt; finding spans has no such limit.
+
     The texts are picked by a hash of doc_id.  Each span is learnt as it stands and
     respelt.  Without any span the tagger finds nothing.
     """
@@ -125,7 +127,7 @@ def train_personal_data(docs: DataFrame, max_documents: int = 8000) -> Tagger:
                 for start, kind, end in s:
                     tags[start:end] = 2 + 2 * kind
                     tags[start] = 1 + 2 * kind
-                windows = _windows(codes, _centres(t))[:64]
+                windows = _windows(codes, _centres(t))[:max_windows]
                 rows += [(c.astype(np.int8).tobytes(), g.astype(np.int8).tobytes()) for c, g in zip(_cut(codes, windows), _cut(tags, windows))]
         return {"codes": pa.array([r[0] for r in rows], pa.binary()), "tags": pa.array([r[1] for r in rows], pa.binary())}
 

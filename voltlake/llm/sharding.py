@@ -82,7 +82,8 @@ def reshard(docs: DataFrame, present: Column, shards: int = 24, blocks_per_shard
     together, unless their block has more bytes or rows than a quarter of a new shard;
     such a block is cut by document id, so no task numbers a large share of all rows.  The plan has at most ``blocks_per_shard`` rows per
     present shard, plus the cut ones.  New files go to ``folder/shard=K`` (a new folder
-    in the session's shared one by default).  Result: doc_id, size (UTF-8 bytes plus
+    in the session's shared one by default), with all columns; if one of them is called
+    shard, the folders are called ``new_shard=K``.  An empty table gives no rows.  Result: doc_id, size (UTF-8 bytes plus
     8; a NULL text has none), text_crc32, shard, moved, and the gapless position in it.
     """
     spark = docs.sparkSession
@@ -107,19 +108,17 @@ def reshard(docs: DataFrame, present: Column, shards: int = 24, blocks_per_shard
     for k, (r, to) in enumerate(zip(plan, target)):
         rows.append((*r[:3], k, to, base[to]))
         base[to] += r[4]
-    moves = spark.createDataFrame(rows, "__from long, __block long, __part long, __id long, shard int, __base long")
+    moves = spark.createDataFrame(rows, "__from long, __block long, __part long, __id long, __to int, __base long")
     folder = folder or scratch_path(spark, "shards")
-    own = [c for c in docs.columns if c not in ("shard",)]
-    (
-        placed.join(F.broadcast(moves), keys)
-        .select(*own, "__from", "__id", "__base", "__size", "shard")
-        .repartition("shard", F.pmod("__id", F.lit(16)))
-        .write.partitionBy("shard").parquet(folder)
-    )
-    written = spark.read.parquet(folder)
+    name = "shard"
+    while name in docs.columns:
+        name = f"new_{name}"
+    moved = placed.join(F.broadcast(moves), keys).select(*docs.columns, "__from", "__id", "__base", "__size", F.col("__to").alias(name))
+    moved.repartition(name, F.pmod("__id", F.lit(16))).write.partitionBy(name).parquet(folder)
+    written = spark.read.schema(moved.schema).parquet(folder)
     order = Window.partitionBy("__id").orderBy("doc_id", "text_crc32")
     return (
-        written.select("doc_id", F.col("__size").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.col("shard").cast("int"), (F.col("__from") != F.col("shard")).alias("moved"), "__id", "__base")
+        written.select("doc_id", F.col("__size").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.col(name).alias("shard"), (F.col("__from") != F.col(name)).alias("moved"), "__id", "__base")
         .withColumn("slot", F.col("__base") + F.row_number().over(order) - 1)
         .drop("__id", "__base")
     )
