@@ -7,16 +7,21 @@ Jobs:
 * ``rebuild --lake ROOT --warehouse DIR``: rebuild raw, fact and dimension.
 * ``enrich-day --warehouse DIR --run-date D [--now TS]``: the nightly day step.
 * ``backfill --warehouse DIR --start D --end D [--now TS]``: the day step per day.
-* ``nightly --lake ROOT --warehouse DIR --model PATH --run-date D [--now TS]``.
+* ``nightly --lake ROOT --warehouse DIR --model PATH [--run-date D] [--now TS]``.
+* ``compact --warehouse DIR [--now TS]``: few files for the closed days of both stream tables.
 * ``stream-enrich`` / ``land-raw --source PATH --warehouse DIR --checkpoint DIR``
   with ``--format`` (parquet or kafka), ``--option key=value`` for the
   source, and ``--once`` to drain what is available and stop.
+
+``--now`` is in UTC and by default the present.  Without ``--run-date`` the day jobs take the
+date at ``--now`` in ``--time-zone`` (UTC by default).
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +30,11 @@ def _now(value: str | None) -> str:
     return value or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def run_date(now: str, time_zone: str) -> str:
+    """The date in a time zone at an instant given in UTC."""
+    return dt.datetime.fromisoformat(now).replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(time_zone)).date().isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="voltlake", description="EV fleet telemetry jobs on Spark")
     sub = p.add_subparsers(dest="job", required=True)
@@ -36,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--warehouse", required=True)
     s = sub.add_parser("enrich-day")
     s.add_argument("--warehouse", required=True)
-    s.add_argument("--run-date", required=True)
+    s.add_argument("--run-date")
+    s.add_argument("--time-zone", default="UTC")
     s.add_argument("--now")
     s = sub.add_parser("backfill")
     s.add_argument("--warehouse", required=True)
@@ -47,7 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--lake", required=True)
     s.add_argument("--warehouse", required=True)
     s.add_argument("--model", required=True)
-    s.add_argument("--run-date", required=True)
+    s.add_argument("--run-date")
+    s.add_argument("--time-zone", default="UTC")
+    s.add_argument("--now")
+    s = sub.add_parser("compact")
+    s.add_argument("--warehouse", required=True)
     s.add_argument("--now")
     for name in ("stream-enrich", "land-raw"):
         s = sub.add_parser(name)
@@ -79,7 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "enrich-day":
         from voltlake.plans.nightly import enrich_day_job
 
-        enrich_day_job(spark, args.warehouse, args.run_date, _now(args.now))
+        now = _now(args.now)
+        enrich_day_job(spark, args.warehouse, args.run_date or run_date(now, args.time_zone), now)
     elif args.job == "backfill":
         from voltlake.plans.nightly import backfill_enrichment
 
@@ -87,7 +103,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "nightly":
         from voltlake.plans.nightly import nightly_refresh
 
-        nightly_refresh(spark, args.lake, args.warehouse, args.model, args.run_date, _now(args.now)).show()
+        now = _now(args.now)
+        day = args.run_date or run_date(now, args.time_zone)
+        nightly_refresh(spark, args.lake, args.warehouse, args.model, day, now).show()
+    elif args.job == "compact":
+        from voltlake.sources.tables import compact_stream_table, provision_table
+
+        for name in ("telemetry_enriched", "telemetry_stream"):
+            provision_table(spark, args.warehouse, name)
+            days = compact_stream_table(spark, args.warehouse, name, _now(args.now))
+            print(f"{name}: {len(days)} days rewritten")
     else:
         from voltlake.streaming import jobs
 

@@ -6,8 +6,9 @@ sorts or collects the column.  Each pass counts the values in a few thousand
 ranges and goes on inside the one that holds the answer, until that range is a
 single value.  A pass is one small aggregate, whatever the size of the table.
 
-``approx_percentile`` is Spark's one-pass Greenwald-Khanna sketch; it returns
-a value that occurs in the data with a rank error of at most ``1 / accuracy``.
+``approx_percentile`` needs one pass.  Tasks keep KLL sketches of what they read, which are
+merged in levels, so no task ever holds those of the whole table.  It returns a value
+that occurs in the data; with the default size its rank is off by less than 0.1 %.
 """
 
 from __future__ import annotations
@@ -19,23 +20,35 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.columns import clean
 
-DEFAULT_ACCURACY = 10_000
+#: Values that a sketch keeps at its top level.
+SKETCH_SIZE = 4096
+#: Groups that the tasks' sketches are merged into, one level after the other, before the last merge.
+LEVELS = (4096, 64)
 # Value ranges per counting pass, and the width beyond which they grow with the value.
 RANGES = 4096
 WIDE = 1e6
 
 
-def approx_percentile(
-    df: DataFrame, column: str, q: float = 0.95, accuracy: int = DEFAULT_ACCURACY
-) -> float | None:
-    """Approximate discrete percentile of the non-null, non-NaN values of a column."""
-    row = (
-        df.select(clean(column).alias("v"))
-        .where(F.col("v").isNotNull())
-        .agg(F.percentile_approx("v", q, accuracy).alias("p"))
-        .first()
+def approx_profile(df: DataFrame, column: str, q: float = 0.95, size: int = SKETCH_SIZE) -> DataFrame:
+    """One row from one pass: min, mean, approximate percentile ``p`` and max of a column.
+
+    NULL and NaN don't count; without other values all four are NULL.
+    """
+    v = F.col("v")
+    merge = [F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("total").alias("total"), F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", F.lit(size)).alias("sketch")]
+    parts = (
+        df.select(clean(column).cast("double").alias("v")).where(v.isNotNull()).groupBy(F.spark_partition_id().alias("part"))
+        .agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.sum(v).alias("total"), F.count(v).alias("n"), F.kll_sketch_agg_double(v, F.lit(size)).alias("sketch"))
     )
-    return None if row is None else row["p"]
+    for groups in LEVELS:
+        parts = parts.groupBy(F.pmod("part", F.lit(groups)).alias("part")).agg(*merge)
+    found = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+    return parts.agg(*merge).select(F.col("lo").alias("min"), (F.col("total") / F.col("n")).alias("mean"), found.alias("p"), F.col("hi").alias("max"))
+
+
+def approx_percentile(df: DataFrame, column: str, q: float = 0.95, size: int = SKETCH_SIZE) -> float | None:
+    """Approximate discrete percentile of the non-null, non-NaN values of a column."""
+    return approx_profile(df, column, q, size).first()["p"]
 
 
 def target_rank(n: int, q: float) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import clean, round_half_away
-from voltlake.functions.percentile import DEFAULT_ACCURACY, percentile
+from voltlake.functions.percentile import approx_profile, exact_percentile, percentile
 from voltlake.operators.sessions import charging_session_starts
 from voltlake.operators.warehouse import vehicle_attributes
 
@@ -139,13 +139,15 @@ def charge_starts_by_vehicle(fact: DataFrame) -> DataFrame:
 
 def temperature_profile(fact: DataFrame, column: str = "battery_temperature", exact: bool = True) -> DataFrame:
     """One row: min, mean, 95th percentile and max of a reading column, unrounded."""
+    if not exact:
+        # The percentile is part of the same pass over the readings.
+        found = approx_profile(fact, column, 0.95)
+        return found.select(F.col("min").alias("min_value"), F.col("mean").alias("mean_value"), F.col("p").alias("p95_value"), F.col("max").alias("max_value"))
     v = clean(column)
-    # The approximate form is part of the same pass over the readings.
-    p = F.lit(percentile(fact, column, 0.95)) if exact else F.percentile_approx(v, 0.95, DEFAULT_ACCURACY)
     return fact.agg(
         F.min(v).alias("min_value"),
         F.avg(v).alias("mean_value"),
-        p.cast("double").alias("p95_value"),
+        F.lit(exact_percentile(fact, column, 0.95)).cast("double").alias("p95_value"),
         F.max(v).alias("max_value"),
     )
 

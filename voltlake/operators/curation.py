@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from voltlake.functions.columns import utc_day
 from voltlake.operators.quality import PLAUSIBILITY_RULES
 from voltlake.schemas import READING_COLUMNS
+from voltlake.sources.lake import lake_path
+from voltlake.sources.tables import swap_in
 
 
 def curated_readings(lake: DataFrame) -> DataFrame:
@@ -34,18 +36,13 @@ def curated_readings(lake: DataFrame) -> DataFrame:
 def curate_lake(lake: DataFrame, root: str) -> DataFrame:
     """Write the curated zone and the quarantine under ``root``, by UTC day; return both.
 
-    The raw zone is only read.  Running again replaces both zones by the same rows.
+    They are the folders ``zone=curated`` and ``zone=quarantine`` of ``<root>/checked/telemetry``,
+    written in one pass.  The raw zone is only read.  Running again replaces both by the
+    same rows; a run that fails leaves the old ones.
     """
-    spark = lake.sparkSession
-    rows = curated_readings(lake)
-    zones = {"curated": F.size("problems") == 0, "quarantine": F.size("problems") > 0}
-    written = []
-    for zone, chosen in zones.items():
-        path = f"{root.rstrip('/')}/{zone}/telemetry"
-        (
-            rows.where(chosen).repartitionByRange("date", "vehicle_id", "timestamp").sortWithinPartitions("date", "vehicle_id", "timestamp")
-            .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
-        )
-        written.append(spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
+    rows, path = curated_readings(lake), lake_path(root, "checked")
+    zoned = rows.withColumn("zone", F.when(F.size("problems") == 0, "curated").otherwise("quarantine"))
+    order = ["zone", "date", "vehicle_id", "timestamp"]
+    swap_in(zoned.repartitionByRange(*order).sortWithinPartitions(*order), path, ["zone", "date"])
     # Spark can read an empty list back from Parquet, so both zones have the same columns.
-    return written[0].unionByName(written[1])
+    return lake.sparkSession.read.schema(zoned.schema).parquet(path).select(*rows.columns)

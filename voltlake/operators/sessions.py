@@ -27,40 +27,23 @@ def _flag_rank(c: F.Column) -> F.Column:
     return F.when(c.isNull(), 0).when(~c, 1).otherwise(2)
 
 
+def _chunk(chunk: str) -> F.Column:
+    """Number of a reading's time chunk, in the order of the series.
+
+    Readings without a timestamp come first, in chunks by flag and SOC, which order them.
+    """
+    soc = F.floor(F.least(F.greatest("battery_soc", F.lit(-1e6)), F.lit(1e6)) * 100)
+    untimed = _flag_rank(F.col("charging_status")) * F.lit(2**40) + F.coalesce(soc + F.lit(2**30), F.lit(0)) - F.lit(2**62)
+    return F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(int(duration_seconds(chunk) * 1_000_000))), untimed)
+
+
 def charging_session_starts(fact: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
-    """One row per session start: ``vehicle_id, timestamp, battery_soc``."""
-    chunk_us = int(duration_seconds(chunk) * 1_000_000)
-    rows = fact.select(
-        "vehicle_id",
-        "timestamp",
-        "battery_soc",
-        "charging_status",
-        F.floor(F.unix_micros("timestamp") / F.lit(chunk_us)).alias("chunk"),
-        _flag_rank(F.col("charging_status")).alias("flag_rank"),
-    )
-    order = [F.col("timestamp").asc_nulls_first(), F.col("flag_rank").asc(), F.col("battery_soc").asc_nulls_first()]
-    in_chunk = Window.partitionBy("vehicle_id", "chunk").orderBy(*order)
-    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One shuffle and one sorted pass: predecessor within the chunk, position,
-    # and the flag of the chunk's last reading.
-    ordered = rows.select(
-        "*",
-        F.lag("charging_status").over(in_chunk).alias("prev"),
-        F.row_number().over(in_chunk).alias("pos"),
-        F.last("flag_rank").over(whole_chunk).alias("last_rank"),
-    )
-    inner_starts = ordered.where(
-        F.col("charging_status") & (F.col("pos") > 1) & ~F.coalesce(F.col("prev"), F.lit(False))
-    )
-    # One row per chunk; its first reading looks back to the previous chunk's last.
-    by_chunk = Window.partitionBy("vehicle_id").orderBy(F.col("chunk").asc_nulls_first())
-    first_starts = (
-        ordered.where(F.col("pos") == 1)
-        .withColumn("prev_rank", F.lag("last_rank").over(by_chunk))
-        .where(F.col("charging_status") & (F.coalesce(F.col("prev_rank"), F.lit(0)) < 2))
-    )
-    cols = ["vehicle_id", "timestamp", "battery_soc"]
-    return inner_starts.select(*cols).unionByName(first_starts.select(*cols))
+    """One row per session start: ``vehicle_id, timestamp, battery_soc``.
+
+    These are the first readings of ``charging_sessions``, found by the same single pass.
+    """
+    sessions = charging_sessions(fact, chunk)
+    return sessions.select("vehicle_id", F.col("session_start").alias("timestamp"), F.col("soc_at_start").alias("battery_soc"))
 
 
 def charging_sessions(
@@ -82,7 +65,6 @@ def charging_sessions(
     chunk's last flag and the running count of earlier sessions.  Pieces of a
     session cut by a chunk boundary are merged at the end.
     """
-    chunk_us = int(duration_seconds(chunk) * 1_000_000)
     h = interval_seconds / 3600.0
     # Non-null vehicle key, so NULL ids form one series and every later step
     # can reuse the first shuffle's partitioning.
@@ -94,7 +76,7 @@ def charging_sessions(
         clean("power_consumption").alias("power"),
         F.coalesce(F.col("vehicle_id"), F.lit("")).alias("vkey"),
         F.col("vehicle_id").isNull().alias("vnull"),
-        F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(chunk_us)), F.lit(-(2**62))).alias("chunk"),
+        _chunk(chunk).alias("chunk"),
         _flag_rank(F.col("charging_status")).alias("flag_rank"),
     )
     order = [F.col("timestamp").asc_nulls_first(), F.col("flag_rank").asc(), F.col("battery_soc").asc_nulls_first()]

@@ -36,4 +36,4 @@ def battery_health_job(spark: SparkSession, lake_prefix: str, output_table: str)
 
 
 def read_health_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HEALTH_SCHEMA).parquet(path)
+    return spark.read.schema(HEALTH_SCHEMA).parquet(path).select(*HEALTH_SCHEMA.names)

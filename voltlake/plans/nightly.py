@@ -11,8 +11,9 @@ import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
+from voltlake.functions.columns import date_literal, utc_day
 from voltlake.operators.features import ml_features_filled
 from voltlake.operators.model import high_risk_count, predictions_table, train_anomaly_model
 from voltlake.operators.rules import DEFAULT_THRESHOLDS, Thresholds, enrich_batch
@@ -22,10 +23,11 @@ from voltlake.sources.lake import read_lake
 from voltlake.sources.tables import (
     TABLES,
     WRITE_ID,
+    free_write_id,
+    landed_batches,
     read_table,
-    replace_day,
     replace_writer_batch,
-    table_path,
+    settle_days,
     write_table,
 )
 
@@ -34,13 +36,14 @@ def warehouse_rebuild(spark: SparkSession, lake_root: str, warehouse: str) -> Da
     """Replace the raw table, the fact table and the vehicle dimension from the whole lake.
 
     The raw table is written first and both the fact table and the
-    dimension are built from it, as stored.  Returns the fact table as
-    written.  Earlier content of all three tables is removed.
+    dimension are built from it, as stored.  The stored order serves the fact table too, so
+    readings are shuffled once.  Returns the fact table as written.  Earlier content of all
+    three tables is removed.
     """
     configure_session(spark)
     write_table(raw_telemetry(read_lake(spark, lake_root)), warehouse, "telemetry")
     raw = read_table(spark, warehouse, "telemetry")
-    write_table(fact_telemetry(raw), warehouse, "fact_telemetry")
+    write_table(fact_telemetry(raw), warehouse, "fact_telemetry", shuffle=False)
     write_table(dim_vehicle(raw), warehouse, "dim_vehicle")
     return read_table(spark, warehouse, "fact_telemetry")
 
@@ -57,21 +60,24 @@ def enrich_day_job(
     The delete goes by the day of each row's timestamp, whichever writer
     made it; the insert takes the fact rows whose lake date is the run day.
     Late readings, whose timestamp falls on an earlier day, land in their own
-    day and stay.  The day is emptied first (a write of no rows), then all new
-    rows are written in one pass under this run's ``write_id``, made of the day and
-    ``now``.  Repeating a run with the same ``now``, as after a failure, replaces its own
+    day and stay: they are written first, under this run's ``write_id``, made of the day
+    and ``now``.  The day itself is then swapped as a whole, so a run that fails leaves its
+    old rows.  Repeating a run with the same ``now``, as after a failure, replaces its own
     rows; a later run leaves rows of other days as they are, like any insert.
     Returns the whole table afterwards.
     """
     configure_session(spark)
     day_text = dt.date.fromisoformat(str(run_date)).isoformat()
-    spec = TABLES["telemetry_enriched"]
-    path = table_path(warehouse, "telemetry_enriched")
-    empty = spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField(WRITE_ID, T.StringType())]))
-    replace_day(empty, path, day_text, partition=spec.partition, subpartitions=(WRITE_ID,))
+    day = TABLES["telemetry_enriched"].partition
+    write_id = free_write_id(spark, warehouse, "telemetry_enriched", f"nightly-{day_text}-{re.sub('[^0-9]', '', str(now))}")
     fact = read_table(spark, warehouse, "fact_telemetry", run_date=day_text)
-    fresh = enrich_batch(fact, day_text, now, thresholds)
-    replace_writer_batch(fresh, warehouse, "telemetry_enriched", f"nightly-{day_text}-{re.sub('[^0-9]', '', str(now))}")
+    fresh = enrich_batch(fact, day_text, now, thresholds).withColumn(day, utc_day("timestamp"))
+    own = F.coalesce(F.col(day) == date_literal(day_text), F.lit(False))
+    replace_writer_batch(fresh.where(~own), warehouse, "telemetry_enriched", write_id)
+    landed = landed_batches(spark, warehouse, "telemetry_enriched").where(own)
+    # The day is replaced even if no batch has landed in it.
+    none = spark.range(1).select(date_literal(day_text).alias(day), F.lit("none").alias(WRITE_ID))
+    settle_days(fresh.where(own), warehouse, "telemetry_enriched", landed.union(none))
     return read_table(spark, warehouse, "telemetry_enriched")
 
 

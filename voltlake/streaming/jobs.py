@@ -34,6 +34,7 @@ from voltlake.schemas import MESSAGE_SCHEMA, READING_COLUMNS
 from voltlake.functions.columns import duration_seconds
 from voltlake.sources.messages import decode_messages_loose, parse_messages
 from voltlake.sources.tables import (
+    BATCH_SALTS,
     TABLES,
     provision_table,
     replace_writer_batch,
@@ -116,7 +117,7 @@ def stream_enrich(
     _require_table(spark, warehouse, "telemetry_enriched")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_enriched", _writer(batch, batch_id))
+        replace_writer_batch(batch, warehouse, "telemetry_enriched", _writer(batch, batch_id), BATCH_SALTS)
 
     return start_batches(enriched_stream(messages, thresholds), sink, checkpoint, trigger, name)
 
@@ -138,7 +139,7 @@ def stream_land_raw(
     provision_table(spark, warehouse, "telemetry_stream")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_stream", _writer(batch, batch_id))
+        replace_writer_batch(batch, warehouse, "telemetry_stream", _writer(batch, batch_id), BATCH_SALTS)
 
     return start_batches(landed_stream(messages), sink, checkpoint, trigger, name)
 
@@ -208,6 +209,12 @@ def _land_partials(partials: DataFrame, path: str, batch_id: str, ts: str) -> li
         dated.unpersist()
 
 
+def _read_partials(spark: SparkSession, path: str, days) -> DataFrame:
+    """Partial aggregates of some days; no other day's folder is listed, however many there are."""
+    named = ",".join(d.isoformat() for d in sorted(days))
+    return spark.read.option("basePath", path).parquet(f"{path}/{ALERT_DAY}={{{named}}}")
+
+
 def read_alerts(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """An alert table written by the alert streams, without its day directories."""
     try:
@@ -256,7 +263,7 @@ def sustained_threshold_stream(
             return
         days = {d + dt.timedelta(days=k) for d in touched for k in reach}
         needed = {d - dt.timedelta(days=k) for d in days for k in reach}
-        stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(needed)))
+        stored = _read_partials(spark, partials_path, needed)
         means = stored.groupBy(key, "period_start").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
         _replace_days(sustained_from_means(means, key, threshold, period, duration), output, list(days), "period_start")
 
@@ -293,7 +300,7 @@ def failure_windows_stream(
         touched = _land_partials(counts, partials_path, _writer(batch, batch_id), "window_start")
         if not touched:
             return
-        stored = spark.read.parquet(partials_path).where(F.col(ALERT_DAY).isin(sorted(touched)))
+        stored = _read_partials(spark, partials_path, touched)
         windows = stored.groupBy("job_name", "window_start").agg(F.sum("failures").alias("failures"))
         alerts = windows.select(
             "job_name",
