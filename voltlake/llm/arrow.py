@@ -35,5 +35,7 @@ def map_texts(
                 out = work(ids, data, offsets)
                 columns = {k: v if isinstance(v, (pa.Array, pa.ChunkedArray)) else pa.array(v) for k, v in out.items()}
                 yield pa.RecordBatch.from_pydict(columns)
+        # The worker process lives on for other tasks; it needn't hold this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return narrow.mapInArrow(run, schema)

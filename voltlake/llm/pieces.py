@@ -31,8 +31,9 @@ PIECE_SCHEMA = "doc_id long, n_tokens long, token_ids array<int>, exact boolean"
 class PieceTransducer:
     """Pieces, weights and normaliser of one model, ready to encode and decode."""
 
-    #: Encodings of parts are kept, up to about this many before starting afresh.
-    KEEP = 1_000_000
+    #: Encodings of parts and answers about neighbours are kept for later texts, each up to
+    #: about this many bytes before starting afresh.
+    CACHE_BYTES = 24 << 20
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -73,8 +74,12 @@ class PieceTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.kept, self.kept_ends = np.zeros(1 << 16, dtype=np.int32), [0]
+        """Start the cache of encoded parts afresh: sorted hashes, and where their tokens lie."""
+        self.keys, self.first, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.kept = np.zeros(0, np.int32)
+
+    def cached_bytes(self) -> int:
+        return sum(a.nbytes for a in (self.keys, self.first, self.count, self.kept))
 
     def _spines(self, piece: str) -> tuple[list, list]:
         """The symbols at the left and right edge while merging builds the piece.
@@ -105,7 +110,7 @@ class PieceTransducer:
         key = a << 32 | b
         got = self.joins.get(key)
         if got is None:
-            if len(self.joins) > 1_000_000:
+            if len(self.joins) * 110 > self.CACHE_BYTES:
                 self.joins.clear()
             scores = self.scores
             got = self.joins[key] = not any(
@@ -154,16 +159,6 @@ class PieceTransducer:
             end = start
         return out[::-1]
 
-    def _remember(self, key: int, tokens: list[int]) -> int:
-        """Keep the encoding of a part under its hash; returns its slot."""
-        end = self.kept_ends[-1] + len(tokens)
-        if end > len(self.kept):
-            self.kept = np.concatenate([self.kept, np.zeros(max(end, len(self.kept)), np.int32)])
-        self.kept[self.kept_ends[-1] : end] = tokens
-        self.kept_ends.append(end)
-        self.slots[key] = slot = len(self.kept_ends) - 2
-        return slot
-
     def encode_many(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of many texts, given as UTF-8 bytes, and where each text's begin.
 
@@ -173,7 +168,7 @@ class PieceTransducer:
         if self.squeeze or not self.splits or MARK.encode() in raw:
             lists = [self.encode(raw[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1], offsets[1:])]
             return np.array([t for x in lists for t in x], dtype=np.int32), np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
-        if len(self.slots) > self.KEEP:
+        if self.cached_bytes() > self.CACHE_BYTES:
             self._forget()
         space, line = data == 32, data == 10
         begins = line.copy()
@@ -188,24 +183,26 @@ class PieceTransducer:
         first = np.zeros(len(starts), dtype=bool)
         first[head] = True
         keys, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        slots = np.empty(len(keys), dtype=np.int64)
-        find = self.slots.get
-        for k, key in enumerate(keys.tolist()):
-            slot = find(key)
-            if slot is None:
-                at = sample[k]
-                part = raw[starts[at] : ends[at]].decode("utf-8", "replace").replace(" ", MARK)
-                if first[at]:
-                    tokens = [t for p in self.parts.findall(self.prefix + part) for t in self.shortest_path(p)]
-                else:
-                    tokens = self.shortest_path(part)
-                slot = self._remember(key, tokens)
-            slots[k] = slot
-        bounds = np.array(self.kept_ends)
-        slots = slots[which]
-        lengths = bounds[slots + 1] - bounds[slots]
+        place = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), dtype=bool)
+        if len(self.keys):
+            new = self.keys[np.minimum(place, len(self.keys) - 1)] != keys
+        fresh = []
+        for at in sample[new].tolist():
+            part = raw[starts[at] : ends[at]].decode("utf-8", "replace").replace(" ", MARK)
+            if first[at]:
+                fresh.append([t for p in self.parts.findall(self.prefix + part) for t in self.shortest_path(p)])
+            else:
+                fresh.append(self.shortest_path(part))
+        count = np.array([len(tokens) for tokens in fresh], dtype=np.int32)
+        begin = (len(self.kept) + np.cumsum(count) - count).astype(np.int32)
+        self.kept = np.concatenate([self.kept, np.array([t for tokens in fresh for t in tokens], dtype=np.int32)])
+        self.first, self.count = np.insert(self.first, place[new], begin), np.insert(self.count, place[new], count)
+        self.keys = np.insert(self.keys, place[new], keys[new])
+        slots = np.searchsorted(self.keys, keys)[which]
+        lengths = self.count[slots].astype(np.int64)
         out = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.kept[np.arange(out[-1]) + np.repeat(bounds[slots] - out[:-1], lengths)]
+        ids = self.kept[np.arange(out[-1]) + np.repeat(self.first[slots] - out[:-1], lengths)]
         return ids, out[np.searchsorted(starts, offsets)]
 
     def encode(self, text: str) -> list[int]:
