@@ -16,21 +16,24 @@ from voltlake.llm.pieces import encode_pieces, read_model
 from voltlake.llm.queries import mix_languages
 from voltlake.llm.rows import ROW, with_row_keys
 from voltlake.llm.toxicity import train_severity, without_toxic
-from voltlake.session import scratch_path
+from voltlake.session import configure_session, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the severity model, learnt from the labels table, doesn't reject."""
+    configure_session(spark)
     return without_toxic(docs, train_severity(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the smallest id, of each group similar in 0.8 of its five-word shingles."""
+    configure_session(spark)
     return keep_one_of_each(docs, words=5, percent=80)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and lengths brought up to date."""
+    configure_session(spark)
     return mask_personal_data(docs, train_personal_data(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -39,6 +42,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Rows are counted by keys of their own, so NULL and repeated doc_ids do no harm.
     """
+    configure_session(spark)
     keyed = with_row_keys(docs)
     labelled = keyed.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "left_semi").select(F.col(ROW).alias("doc_id"))
     copies = mix_languages(keyed.drop("doc_id").withColumnRenamed(ROW, "doc_id"), labelled).select(F.col("doc_id").alias(ROW), F.col("copies").alias("__copies"))
@@ -47,6 +51,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document."""
+    configure_session(spark)
     return encode_pieces(docs, read_model())
 
 
