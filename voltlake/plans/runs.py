@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas as S
-from voltlake.operators import analytics, curation, features, forecast, health, incidents, model, quality, rules, sessions, warehouse
+from voltlake.operators import analytics, curation, features, forecast, health, incidents, model, quality, regular, rules, sessions, warehouse, worklist
+from voltlake.operators import trips as trip_log
 from voltlake.plans.nightly import retrain_and_score as retrain_and_score_job
 from voltlake.session import configure_session, scratch_path, shared_dir
 from voltlake.sources import lake, messages, tables
@@ -325,6 +326,18 @@ def run_failure_windows(spark, data_dir):
     return quality.failure_windows(load(spark, data_dir, "job_runs"))
 
 
+def run_trips(spark, data_dir):
+    return trip_log.trips(load(spark, data_dir, "telemetry_raw"))
+
+
+def run_regular_readings(spark, data_dir):
+    return regular.regular_readings(load(spark, data_dir, "telemetry_raw"))
+
+
+def run_maintenance_worklist(spark, data_dir, now="2026-09-24 18:00:00"):
+    return worklist.maintenance_worklist(load(spark, data_dir, "telemetry_raw"), load(spark, data_dir, "health_store"), now)
+
+
 def run_alert_incidents(spark, data_dir, as_of="2026-09-30 12:00:00"):
     samples, runs, readings = (load(spark, data_dir, t) for t in ("backlog_samples", "job_runs", "telemetry_raw"))
     return incidents.alert_incidents(samples, runs, readings, as_of)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import date_literal, utc_day
-from voltlake.schemas import LAKE_SCHEMA, READING_FIELDS, READING_SCHEMA
+from voltlake.schemas import LAKE_SCHEMA, READING_COLUMNS, READING_FIELDS, READING_SCHEMA
+from voltlake.sources.messages import parse_messages
 
 
 def lake_path(root: str, zone: str = "raw", dataset: str = "telemetry") -> str:
@@ -39,6 +40,26 @@ def read_lake(
     return df
 
 
+def merge_stream_into_lake(messages: DataFrame, root: str, zone: str = "raw", dataset: str = "telemetry") -> None:
+    """Add streamed readings to the lake, under their UTC day, unless it has them already.
+
+    ``messages`` has value, publish_time and message_id.  The lake has a reading if any of
+    its rows shares vehicle and instant.  Of several streamed ones the last published
+    counts, then that of the greatest message id.  Files are only added, and only to days that
+    gain a reading, so a second run, or one after a failure, adds just what is missing.
+    """
+    rest = [c for c in READING_COLUMNS if c not in ("vehicle_id", "timestamp")]
+    streamed = parse_messages(messages, keep_columns=("publish_time", "message_id"))
+    newest = streamed.groupBy("vehicle_id", "timestamp").agg(F.max(F.struct("publish_time", "message_id", *rest)).alias("row"))
+    # Only ids and times of the lake are read; both sides are dealt by instant, so no vehicle is too large.
+    have = read_lake(messages.sparkSession, root, zone, dataset).select("vehicle_id", "timestamp")
+    new = newest.join(have, ["vehicle_id", "timestamp"], "left_anti").select("vehicle_id", "timestamp", "row.*").select(*READING_COLUMNS, utc_day("timestamp").alias("date"))
+    (
+        new.repartitionByRange("date", "vehicle_id", "timestamp").sortWithinPartitions("date", "vehicle_id", "timestamp")
+        .write.mode("append").partitionBy("date").parquet(lake_path(root, zone, dataset))
+    )
+
+
 def read_lake_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every Parquet file under a prefix, recursively, as the twelve reading columns.
 

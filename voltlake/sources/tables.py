@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltlake import schemas as S
-from voltlake.functions.columns import date_literal, utc_day
+from voltlake.functions.columns import date_literal, ts_literal, utc_day
 from voltlake.session import scratch_path
 
 WRITE_ID = "write_id"
@@ -319,7 +319,7 @@ def compact_stream_table(spark: SparkSession, warehouse: str, name: str, now: st
     taken up by the next run.  Returns the days rewritten.
     """
     spec, path = TABLES[name], table_path(warehouse, name)
-    today = F.to_date(F.lit(str(now)).cast("timestamp"))
+    today = utc_day(ts_literal(now))
     day = F.col(spec.partition)
     closed = landed_batches(spark, warehouse, name).where(day < today)
     settled = _read_or_none(spark, f"{path}/{SETTLED}", _settled_schema(spec))
