@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas as S
-from voltlake.operators import analytics, curation, features, forecast, health, incidents, model, quality, regular, rules, sessions, warehouse, worklist
+from voltlake.operators import analytics, capacity, curation, features, forecast, health, heat, incidents, model, quality, regular, rules, sessions, warehouse, worklist
 from voltlake.operators import trips as trip_log
 from voltlake.plans.nightly import retrain_and_score as retrain_and_score_job
 from voltlake.session import configure_session, scratch_path, shared_dir
 from voltlake.sources import lake, messages, tables
 from voltlake.streaming import jobs as streams
-from voltlake.streaming import live
+from voltlake.streaming import dead_letters, episodes, live
 
 RUN_DATE = "2026-09-15"
 NOW = "2026-09-29 00:00:00"
@@ -338,6 +338,14 @@ def run_maintenance_worklist(spark, data_dir, now="2026-09-24 18:00:00"):
     return worklist.maintenance_worklist(load(spark, data_dir, "telemetry_raw"), load(spark, data_dir, "health_store"), now)
 
 
+def run_battery_capacity(spark, data_dir):
+    return capacity.battery_capacity(load(spark, data_dir, "telemetry_raw"))
+
+
+def run_battery_heat_excess(spark, data_dir):
+    return heat.battery_heat_excess(load(spark, data_dir, "telemetry_raw"))
+
+
 def run_alert_incidents(spark, data_dir, as_of="2026-09-30 12:00:00"):
     samples, runs, readings = (load(spark, data_dir, t) for t in ("backlog_samples", "job_runs", "telemetry_raw"))
     return incidents.alert_incidents(samples, runs, readings, as_of)
@@ -418,6 +426,20 @@ def run_live_vehicle_state(spark, data_dir):
     return live.read_live_state(spark, table)
 
 
+def run_stream_dead_letters(spark, data_dir):
+    table = scratch_path(spark, "dead-letters")
+    source = streams.read_messages(spark, **message_source(data_dir), message_id="message_id")
+    streams.drain([dead_letters.stream_dead_letters(source, table, scratch_path(spark, "checkpoint"))])
+    return dead_letters.read_dead_letters(spark, table)
+
+
+def run_stream_anomaly_episodes(spark, data_dir):
+    table = scratch_path(spark, "episodes")
+    source = load_stream(spark, data_dir, "telemetry_raw")
+    streams.drain([episodes.stream_anomaly_episodes(source, table, scratch_path(spark, "checkpoint"))])
+    return episodes.read_anomaly_episodes(spark, table)
+
+
 def run_sustained_threshold_stream(spark, data_dir):
     out = scratch_path(spark, "alerts")
     q = streams.sustained_threshold_stream(

@@ -90,6 +90,31 @@ def _typed(obj: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
     return val, allowed
 
 
+def _fault(value: str) -> Column:
+    """Why a decoded message is unusable, the first reason that applies; NULL if it is usable."""
+    obj = F.col("_obj")
+    vid = F.variant_get(obj["vehicle_id"], "$", "string")
+    ts_text = F.variant_get(obj["timestamp"], "$", "string")
+    good_id = (_kind(obj["vehicle_id"]) == "STRING") & (vid != "")
+    good_time = (_kind(obj["timestamp"]) == "STRING") & _instant(ts_text).isNotNull()
+    good_values, gap = F.lit(True), F.lit(False)
+    for f in READING_FIELDS:
+        gap = gap | obj[f.name].isNull()
+        if f.name not in ("vehicle_id", "timestamp"):
+            good_values = good_values & _typed(obj, f.name, f.dataType)[1]
+    # A value that can't be decoded looks absent; only messages with a gap are read again to tell.
+    plain = F.when(gap, F.from_json("_text", "map<string,string>", JSON_OPTIONS))
+    failed = F.exists(F.array(*[obj[f.name].isNull() & F.try_element_at(plain, F.lit(f.name)).isNotNull() for f in READING_FIELDS]), lambda x: x)
+    good_values = good_values & ~F.coalesce(gap & failed, F.lit(False))
+    return (
+        F.when(~F.is_valid_utf8(F.col(value).cast("string")), "invalid_utf8")
+        .when(~F.col("_single"), "invalid_json")
+        .when(~F.coalesce(good_id, F.lit(False)), "bad_id")
+        .when(~F.coalesce(good_time, F.lit(False)), "bad_timestamp")
+        .when(~F.coalesce(good_values, F.lit(False)), "bad_value")
+    )
+
+
 def parse_messages(df: DataFrame, value: str = "value", keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """Decode message bodies into typed readings, dropping unusable messages.
 
@@ -101,32 +126,18 @@ def parse_messages(df: DataFrame, value: str = "value", keep_columns: tuple[str,
     batch and streaming DataFrames alike.  ``keep_columns`` of the delivery, such as its
     publish time, follow the reading columns.
     """
-    decoded = _decode(df, value)
     obj = F.col("_obj")
-    cols, keep = [], F.col("_single")
-    for f in READING_FIELDS:
-        val, allowed = _typed(obj, f.name, f.dataType)
-        cols.append(val.alias(f.name))
-        if f.name in ("vehicle_id", "timestamp"):
-            continue
-        keep = keep & allowed
-    vid = F.variant_get(obj["vehicle_id"], "$", "string")
-    ts_text = F.variant_get(obj["timestamp"], "$", "string")
-    keep = (
-        keep
-        & (_kind(obj["vehicle_id"]) == "STRING")
-        & (vid != "")
-        & (_kind(obj["timestamp"]) == "STRING")
-        & _instant(ts_text).isNotNull()
-    )
-    # A value that can't be decoded looks absent; only messages with a gap are read again to tell.
-    gap = F.lit(False)
-    for f in READING_FIELDS:
-        gap = gap | obj[f.name].isNull()
-    plain = F.when(gap, F.from_json("_text", "map<string,string>", JSON_OPTIONS))
-    failed = F.exists(F.array(*[obj[f.name].isNull() & F.try_element_at(plain, F.lit(f.name)).isNotNull() for f in READING_FIELDS]), lambda x: x)
-    keep = keep & ~F.coalesce(gap & failed, F.lit(False))
-    return decoded.where(F.coalesce(keep, F.lit(False))).select(*cols, *keep_columns)
+    cols = [_typed(obj, f.name, f.dataType)[0].alias(f.name) for f in READING_FIELDS]
+    return _decode(df, value).where(_fault(value).isNull()).select(*cols, *keep_columns)
+
+
+def unusable_messages(df: DataFrame, value: str = "value") -> DataFrame:
+    """The messages that ``parse_messages`` drops, as delivered, each with its ``reason``.
+
+    The reason is ``invalid_utf8``, ``invalid_json``, ``bad_id``, ``bad_timestamp`` or
+    ``bad_value``, the first that applies.  A NULL body is no JSON.
+    """
+    return _decode(df, value).select(*df.columns, _fault(value).alias("reason")).where("reason is not null")
 
 
 def decode_messages_loose(df: DataFrame, value: str = "value") -> DataFrame:

@@ -69,7 +69,7 @@ def read_messages(
     return stream.select(F.col(body).alias("value"), F.col(published).alias("publish_time"), *extra)
 
 
-def _writer(batch: DataFrame, batch_id: int) -> str:
+def writer_name(batch: DataFrame, batch_id: int) -> str:
     """Name of what one micro-batch writes.
 
     Spark keeps the query's id in its checkpoint: a restart goes on under the same
@@ -117,7 +117,7 @@ def stream_enrich(
     _require_table(spark, warehouse, "telemetry_enriched")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_enriched", _writer(batch, batch_id), BATCH_SALTS)
+        replace_writer_batch(batch, warehouse, "telemetry_enriched", writer_name(batch, batch_id), BATCH_SALTS)
 
     return start_batches(enriched_stream(messages, thresholds), sink, checkpoint, trigger, name)
 
@@ -139,7 +139,7 @@ def stream_land_raw(
     provision_table(spark, warehouse, "telemetry_stream")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_writer_batch(batch, warehouse, "telemetry_stream", _writer(batch, batch_id), BATCH_SALTS)
+        replace_writer_batch(batch, warehouse, "telemetry_stream", writer_name(batch, batch_id), BATCH_SALTS)
 
     return start_batches(landed_stream(messages), sink, checkpoint, trigger, name)
 
@@ -193,7 +193,7 @@ def _partials(output: str) -> str:
     return f"{output.rstrip('/')}/_partials"
 
 
-def _land_partials(partials: DataFrame, path: str, batch_id: str, ts: str) -> list:
+def land_partials(partials: DataFrame, path: str, batch_id: str, ts: str) -> list:
     """Write one batch's partial aggregates under (day, batch); return the days it touched."""
     dated = partials.withColumn(ALERT_DAY, F.to_date(F.col(ts))).withColumn("batch", F.lit(batch_id))
     dated = dated.persist()
@@ -209,7 +209,7 @@ def _land_partials(partials: DataFrame, path: str, batch_id: str, ts: str) -> li
         dated.unpersist()
 
 
-def _read_partials(spark: SparkSession, path: str, days) -> DataFrame:
+def read_partials(spark: SparkSession, path: str, days) -> DataFrame:
     """Partial aggregates of some days; no other day's folder is listed, however many there are."""
     named = ",".join(d.isoformat() for d in sorted(days))
     return spark.read.option("basePath", path).parquet(f"{path}/{ALERT_DAY}={{{named}}}")
@@ -258,12 +258,12 @@ def sustained_threshold_stream(
     reach = range(math.ceil(duration_seconds(duration) / 86_400) + 1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = _land_partials(period_means(batch, key, ts, value, period), partials_path, _writer(batch, batch_id), "period_start")
+        touched = land_partials(period_means(batch, key, ts, value, period), partials_path, writer_name(batch, batch_id), "period_start")
         if not touched:
             return
         days = {d + dt.timedelta(days=k) for d in touched for k in reach}
         needed = {d - dt.timedelta(days=k) for d in days for k in reach}
-        stored = _read_partials(spark, partials_path, needed)
+        stored = read_partials(spark, partials_path, needed)
         means = stored.groupBy(key, "period_start").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
         _replace_days(sustained_from_means(means, key, threshold, period, duration), output, list(days), "period_start")
 
@@ -297,10 +297,10 @@ def failure_windows_stream(
         counts = quality.failure_windows(batch, key, ts, period, failed_state).select(
             "job_name", "window_start", "failures"
         )
-        touched = _land_partials(counts, partials_path, _writer(batch, batch_id), "window_start")
+        touched = land_partials(counts, partials_path, writer_name(batch, batch_id), "window_start")
         if not touched:
             return
-        stored = _read_partials(spark, partials_path, touched)
+        stored = read_partials(spark, partials_path, touched)
         windows = stored.groupBy("job_name", "window_start").agg(F.sum("failures").alias("failures"))
         alerts = windows.select(
             "job_name",
