@@ -100,11 +100,22 @@ def _frequency_levels(summaries: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """One row per prefix member: set, member, and the matches that the set asks."""
+    """One row per prefix member: set, member, and the matches that the set asks.
+
+    A task gives each set once, so a text with millions of copies sends its prefix once per
+    task rather than once per copy.
+    """
+    given: set[int] = set()  # each task unpacks its own
 
     def work(ids, data, offsets):
         text, hashes = shingle_sets(data, offsets, words)
         own = set_ids(text, hashes, len(offsets) - 1)
+        values, first = np.unique(own, return_index=True)
+        first = first[[v not in given for v in values.tolist()]]
+        given.update(own[first].tolist())
+        new = np.zeros(len(own), dtype=bool)
+        new[first] = True
+        text, hashes = text[new[text]], hashes[new[text]]
         level = levels[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
         order = np.lexsort((hashes, level, text))
         text, hashes, level = text[order], hashes[order], level[order]
