@@ -161,7 +161,8 @@ def _files(spark: SparkSession, path: str, schema: T.StructType) -> set[str]:
 
 def _empty_folders(spark: SparkSession, folders: set[str]) -> None:
     """Overwrite folders with no rows and no files; other folders of the table aren't touched."""
-    none = spark.createDataFrame([], "x int, part int")
+    # Planned away to no rows at all, so each write runs one task.
+    none = spark.sql("SELECT 1 AS x, 1 AS part WHERE false")
 
     def empty(folder: str) -> None:
         writer = none.write.mode("overwrite").option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
