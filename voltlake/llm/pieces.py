@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as a weighted transducer.
 
-A model file compiles into arcs: the normaliser (space to its visible mark, a mark
-in front), one arc per piece, and byte arcs for characters without a piece.  An input
+A model file compiles into arcs: the normaliser (its character map, space to a visible
+mark, a mark in front), one arc per piece, and byte arcs for characters without a piece.  An input
 composed with them is a lattice over its positions, and the path of least weight is
 the encoding.  Unigram models weigh an arc by minus its score.  For BPE models the
 transducer also remembers the last piece and gives infinite weight to a neighbour
@@ -28,6 +28,36 @@ BYTE_WEIGHT = 100.0  # over any piece's, so that bytes are a last resort
 PIECE_SCHEMA = "doc_id long, n_tokens long, token_ids array<int>, exact boolean"
 
 
+class CharacterMap:
+    """The normaliser's rewriting of characters, the longest match from the left first."""
+
+    def __init__(self, rules: list[tuple[str, str]]):
+        self.rules = dict(rules)
+        self.longest = max(map(len, self.rules), default=0)
+        later = {c for source in self.rules if len(source) > 1 for c in source[1:]}
+        single = {source for source in self.rules if len(source) == 1}
+        # No rule reaches past a run like these, so all other text is copied untouched.
+        runs = [f".{_any_of(later)}+"] * bool(later) + [_any_of(single)] * bool(single)
+        self.runs = re.compile("(?s)" + "|".join(runs)) if runs else None
+
+    def apply(self, text: str) -> str:
+        return self.runs.sub(lambda run: self._rewrite(run.group()), text) if self.runs else text
+
+    def _rewrite(self, run: str) -> str:
+        out, at = [], 0
+        while at < len(run):
+            source = next((run[at:end] for end in range(min(at + self.longest, len(run)), at, -1) if run[at:end] in self.rules), None)
+            out.append(run[at] if source is None else self.rules[source])
+            at += len(source or run[at])
+        return "".join(out)
+
+
+def _any_of(characters: set[str]) -> str:
+    """Pattern of these characters; beyond the first 65,536 it takes any, which is far faster."""
+    low = [re.escape(c) for c in sorted(characters) if c < "\U00010000"]
+    return "[" + "".join(low) + "\U00010000-\U0010ffff" * (len(low) < len(characters)) + "]"
+
+
 class PieceTransducer:
     """Pieces, weights and normaliser of one model, ready to encode and decode."""
 
@@ -36,11 +66,12 @@ class PieceTransducer:
     CACHE_BYTES = 24 << 20
 
     def __init__(self, model: bytes):
-        from sentencepiece import sentencepiece_model_pb2
+        from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.characters = None
         if spec.normalizer_spec.precompiled_charsmap:
-            raise ValueError("models that map characters while normalising aren't supported")
+            self.characters = CharacterMap(SentencePieceNormalizer(normalizer_spec=spec.normalizer_spec).decompile())
         self.prefix = MARK if spec.normalizer_spec.add_dummy_prefix else ""
         self.squeeze = spec.normalizer_spec.remove_extra_whitespaces
         self.merging = spec.trainer_spec.model_type == 2
@@ -58,6 +89,8 @@ class PieceTransducer:
             else:
                 self.bytes_of.append(b" \xe2\x81\x87 " if p.type == kinds.UNKNOWN else b"")
         self.fallback = any(self.byte_ids)
+        # A unigram model lets any character without a piece pass, at a price above all pieces'.
+        self.stray = 10 - min(self.scores.values(), default=0)
         self.names = {k: p for p, k in self.ids.items()}
         self.by_id = {k: self.scores[p] for p, k in self.ids.items()}
         # Every beginning of a piece, so that a search can stop early: its id, or -1.
@@ -144,6 +177,8 @@ class PieceTransducer:
                             weight[end], back[end], last[end] = so_far + 1, start, piece
                 elif so_far - scores[piece] < weight[end]:
                     weight[end], back[end], last[end] = so_far - scores[piece], start, piece
+            if not self.merging and arcs.get(part[start], -1) < 0 and so_far + self.stray < weight[start + 1]:
+                weight[start + 1], back[start + 1], last[start + 1] = so_far + self.stray, start, -1
         if n and weight[n] == INFINITE:
             back[n] = n - 1
         out: list[int] = []
@@ -165,7 +200,7 @@ class PieceTransducer:
         Equal parts are encoded once and copied; every part of every text counts.
         """
         raw = data.tobytes()
-        if self.squeeze or not self.splits or MARK.encode() in raw:
+        if self.characters or self.squeeze or not self.splits or not self.fallback or MARK.encode() in raw:
             lists = [self.encode(raw[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1], offsets[1:])]
             return np.array([t for x in lists for t in x], dtype=np.int32), np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
         if self.cached_bytes() > self.CACHE_BYTES:
@@ -206,11 +241,19 @@ class PieceTransducer:
         return ids, out[np.searchsorted(starts, offsets)]
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of one text."""
+        """Token ids of one text; neighbouring unknown characters share one id."""
+        if not text:
+            return []
+        if self.characters:
+            text = self.characters.apply(text)
         if self.squeeze:
             text = re.sub(" +", " ", text).strip(" ")
-        parts = self.parts.findall(self.prefix + text.replace(" ", MARK)) if text else []
-        return [t for part in parts for t in self.shortest_path(part)]
+            if not text:
+                return []
+        ids = [t for part in self.parts.findall(self.prefix + text.replace(" ", MARK)) for t in self.shortest_path(part)]
+        if self.fallback:
+            return ids
+        return [t for before, t in zip([None, *ids], ids) if t != self.unknown or before != t]
 
     def decode_many(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """UTF-8 bytes and offsets of the texts whose ids lie between the offsets."""
@@ -242,7 +285,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Token ids of every whole text, and whether decoding them gives the text back.
 
     A NULL or empty text has no tokens.  Decoding can differ where the text itself
-    holds the visible space mark, or where the model squeezes spaces.
+    holds the visible space mark, or where the model maps characters, squeezes spaces or
+    has no bytes for unknown characters.
     """
 
     def work(ids, data, offsets):
