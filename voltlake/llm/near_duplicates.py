@@ -21,7 +21,7 @@ from voltlake.llm.arrow import map_texts
 from voltlake.llm.components import connected_components
 from voltlake.llm.rows import ROW, with_row_keys
 from voltlake.llm.words import distinct_per_text, mix, ngram_hashes, split_words, text_slices
-from voltlake.session import shared_dir
+from voltlake.session import Scratch
 
 #: Counters of the shared frequency table, and counters in one row of it.
 COUNTERS, PER_ROW = 1 << 20, 1 << 14
@@ -229,25 +229,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     prefix member, whatever it shares there, and also visits larger groups that it shares enough members with, so
     any two candidates meet once; groups are compared in blocks of bounded size.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    summaries = _summaries(docs, words).checkpoint()
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    summaries = scratch.store(_summaries(docs, words))
     levels = _frequency_levels(summaries)
     own = summaries.where("counts is null").select("doc_id", "n", "set")
-    sets = own.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n").alias("size")).checkpoint()
+    sets = scratch.store(own.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n").alias("size")))
     # A fifth of all members or so are in a prefix; a task gets about a million.
     partitions = max(8, int((sets.agg(F.sum("size")).first()[0] or 0) * (100 - percent) / 1e8))
-    held = _shared_members(_prefixes(docs, levels, words, percent), partitions).checkpoint()
+    held = scratch.store(_shared_members(_prefixes(docs, levels, words, percent), partitions))
     home = held.groupBy("set").agg(F.max(F.struct("often", "member")).alias("home"))
-    placed = held.select("set", "member", "ask").join(home, "set").checkpoint()
+    placed = scratch.store(held.select("set", "member", "ask").join(home, "set"))
+    scratch.drop(held)
     homes = placed.groupBy("member", "home").agg(F.min("ask").alias("least"))
-    visits = (
+    visits = scratch.store(
         placed.withColumnRenamed("home", "own").join(homes, "member").where("home >= own")
         .groupBy("set", "home", "own", "ask").agg(F.count("*").alias("shared"), F.min("least").alias("least"))
         .where((F.col("home") == F.col("own")) | (F.col("shared") >= F.least("ask", "least")))
         .select("set", F.col("home.member").alias("group"), (F.col("home") == F.col("own")).alias("resident"))
         .join(sets, "set").select(F.col("first").alias("doc_id"), "group", "resident", "size", "copies")
-    ).checkpoint()
+    )
+    scratch.drop(placed)
     sums = visits.groupBy("group").agg(F.count("*").alias("docs"), F.count_if("resident").alias("residents"), F.sum("size").alias("shingles")).where("docs > 1 and residents > 0")
     sums = sums.select("group", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -298,7 +299,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             out.append(pa.RecordBatch.from_pydict({"doc_id": pa.array(ids[a:b][hit]), "root": pa.array(root[hit]), "links": pa.array(links[hit].astype(np.int64))}))
         yield from out
 
-    pairs = work.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInArrow(compare, "doc_id long, root long, links long").checkpoint()
+    pairs = scratch.store(work.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInArrow(compare, "doc_id long, root long, links long"))
+    scratch.drop(visits)
     roots = connected_components(pairs.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     links = pairs.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes = (

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every fleet job relies on.  Timestamps are UTC instants, Parquet
 # timestamps are written as standard INT64 microseconds, and adaptive query
@@ -54,3 +54,34 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/voltlake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+class Scratch:
+    """Intermediate tables of one run, each written once to a new folder under the shared folder.
+
+    The shuffle files behind a table go as soon as it is written, and the table itself
+    when it is dropped, so disk holds what later steps need rather than all that was made.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.paths = spark, name, {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        path, before = scratch_path(self.spark, self.name), self.spark.conf.get(self.CLEANUP, None)
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            frame.write.parquet(path, compression="zstd")
+        finally:
+            self.spark.conf.unset(self.CLEANUP) if before is None else self.spark.conf.set(self.CLEANUP, before)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object stored; nothing may read them afterwards."""
+        for table in tables:
+            _, path = self.paths.pop(id(table))
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
