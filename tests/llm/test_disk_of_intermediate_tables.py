@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from voltlake import session
+from voltlake.llm.katz import score_texts, train_katz
 from voltlake.llm.near_duplicates import near_duplicates
 from voltlake.session import Scratch
 
@@ -43,3 +45,14 @@ def test_near_duplicates_keep_no_prefixes(spark, tmp_path, monkeypatch):
     assert found.select("component_id").distinct().count() == 20
     columns = {c for file in tmp_path.rglob("*.parquet") for c in spark.read.parquet(f"file://{file}").columns}
     assert "set" in columns and not columns & {"member", "home", "group"}
+
+
+def test_language_model_stores_no_ngrams(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda spark: f"file://{tmp_path}")
+    rng = random.Random(5)
+    texts = [[f"w{rng.randrange(50)}" for _ in range(200)] for _ in range(40)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert score_texts(docs, train_katz(docs)).count() == 40
+    triples = {tuple(t[k : k + 3]) for t in texts for k in range(198)}
+    stored = sum(spark.read.parquet(f"file://{folder}").count() for folder in tmp_path.iterdir())
+    assert 0 < stored < len(triples) / 2
