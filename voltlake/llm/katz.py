@@ -32,8 +32,10 @@ START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5BD1E9955BD1E995)
 #: Words of at least this share of all tokens are looked up in memory, all others by a join.
 #: At most 1 / share can be so frequent, however large the corpus.
 MEMORY_SHARE = 5e-7
-#: N-grams that a task gathers before it passes them on, or works on at once.
+#: N-grams that a task gathers before it passes them on.
 BUFFER = 2_000_000
+#: Bytes of packed n-grams worked on at once, few enough for the processor's cache.
+WORK = 4_000_000
 #: Bytes of text worked on at once; their arrays stay in the processor's cache.
 SLICE = 1 << 17
 #: Parts that n-grams are dealt into on their way to the tasks that put them together.
@@ -119,7 +121,7 @@ def _unpacked(data: list[bytes], types: list[type]) -> list[np.ndarray]:
 PACKED = "bucket int, kind int, data binary"
 
 
-def _by_bucket(batches, limit: int = BUFFER * 24):
+def _by_bucket(batches, limit: int = WORK):
     """The packed rows of one task by kind, whole buckets at a time, about ``limit`` bytes together."""
     held: dict[int, list[tuple[int, bytes]]] = {}
     for batch in batches:
@@ -448,7 +450,7 @@ def _scores(docs: DataFrame, model: KatzModel, turn: int) -> DataFrame:
             levels, data = _fitted(kinds, dealer.width, ratios, word_p) if ASKED in kinds else [], kinds.get(ASKED, [])
             while data:
                 size = np.cumsum([len(row) for row in data])
-                some = max(1, int(np.searchsorted(size, BUFFER * 24)))
+                some = max(1, int(np.searchsorted(size, WORK)))
                 *columns, text = _unpacked(data[:some], [np.uint64] * (dealer.width + 1))
                 data = data[some:]
                 keys, histories = _keys(columns)
